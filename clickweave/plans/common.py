@@ -18,11 +18,12 @@ def reference_sql(name: str) -> str:
     """The DuckDB statement stored beside the jobs as ``<name>.sql``.
 
     The statements state what each job returns, over views named like the landed tables.
-    ``{clicks}`` and ``{sessions}`` stand for the shared definitions of deduplicated clicks
-    and of the session table, kept once in ``clicks_cte.sql`` and ``sessions_cte.sql``.
+    ``{clicks}``, ``{sessions}`` and ``{points}`` stand for the shared definitions of
+    deduplicated clicks, the session table and history points, kept once in
+    ``<part>_cte.sql``.
     """
     text = (SQL_DIR / f"{name}.sql").read_text()
-    for part in ("clicks", "sessions"):
+    for part in ("clicks", "sessions", "points"):
         text = text.replace("{%s}" % part, (SQL_DIR / f"{part}_cte.sql").read_text().strip())
     return text
 
