@@ -18,12 +18,12 @@ def reference_sql(name: str) -> str:
     """The DuckDB statement stored beside the jobs as ``<name>.sql``.
 
     The statements state what each job returns, over views named like the landed tables.
-    ``{clicks}``, ``{sessions}`` and ``{points}`` stand for the shared definitions of
-    deduplicated clicks, the session table and history points, kept once in
-    ``<part>_cte.sql``.
+    Placeholders such as ``{clicks}``, ``{sessions}``, ``{points}``, ``{triples}`` and
+    ``{repair}`` stand for shared definitions (deduplicated clicks, the session table, history
+    points, document triples, repaired sheet rows), kept once in ``<part>_cte.sql``.
     """
     text = (SQL_DIR / f"{name}.sql").read_text()
-    for part in ("clicks", "sessions", "points"):
+    for part in ("clicks", "sessions", "points", "triples", "repair"):
         text = text.replace("{%s}" % part, (SQL_DIR / f"{part}_cte.sql").read_text().strip())
     return text
 
