@@ -23,7 +23,8 @@ def reference_sql(name: str) -> str:
     points, document triples, repaired sheet rows), kept once in ``<part>_cte.sql``.
     """
     text = (SQL_DIR / f"{name}.sql").read_text()
-    for part in ("clicks", "sessions", "points", "triples", "repair"):
+    for part in ("clicks", "sessions", "points", "triples", "repair", "resolved", "timeline",
+                 "refreshed"):
         text = text.replace("{%s}" % part, (SQL_DIR / f"{part}_cte.sql").read_text().strip())
     return text
 
