@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+import re
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +25,16 @@ def reference_sql(name: str) -> str:
     """
     text = (SQL_DIR / f"{name}.sql").read_text()
     for part in ("clicks", "sessions", "points", "triples", "repair", "resolved", "timeline",
-                 "refreshed"):
+                 "refreshed", "hourly"):
         text = text.replace("{%s}" % part, (SQL_DIR / f"{part}_cte.sql").read_text().strip())
-    return text
+    return re.sub(r"VALID_IP\(([\w.]+)\)", lambda m: VALID_IP_SQL.format(c=m.group(1)), text)
+
+
+# ``VALID_IP(col)`` in a statement: a dotted quad with every part in 0..255.
+VALID_IP_SQL = (
+    "(regexp_full_match(coalesce({c}, ''), '[0-9]{{1,3}}\\.[0-9]{{1,3}}\\.[0-9]{{1,3}}\\.[0-9]{{1,3}}')"
+    " AND coalesce(list_max(list_transform(string_split({c}, '.'), lambda p: TRY_CAST(p AS INTEGER))), 999) <= 255)"
+)
 
 
 def clicks(spark: SparkSession, base_dir: str, columns: Sequence[str] | None = None) -> DataFrame:

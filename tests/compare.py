@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
-from collections import Counter
+import math
 
 import duckdb
 from pyspark.sql import DataFrame, Row
@@ -32,10 +32,8 @@ def normalise(v):
         return None
     if isinstance(v, bool):
         return v
-    if isinstance(v, float):
-        return float(f"{v:.9g}")
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.9g}")
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -67,16 +65,40 @@ def rows_of_spark(df: DataFrame):
     return df.columns, [tuple(normalise(x) for x in r) for r in df.collect()]
 
 
+def _coarse(v):
+    """A sort key that ignores float noise below six significant digits."""
+    if isinstance(v, float):
+        return ("f", float(f"{v:.6g}"))
+    if isinstance(v, tuple):
+        return ("t", tuple(_coarse(x) for x in v))
+    return (type(v).__name__, v)
+
+
+def _row_key(row) -> str:
+    return repr(_coarse(row))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same(df: DataFrame, con, sql: str, label: str = "") -> int:
+    """Rows of both results are equal as multisets; floats agree to nine digits."""
     s_names, s_rows = rows_of_spark(df)
     d_names, d_rows = rows_of_duck(con, sql)
     assert s_names == d_names, f"{label}: columns differ {s_names} vs {d_names}"
-    sc, dc = Counter(s_rows), Counter(d_rows)
-    if sc != dc:
-        only_s = list((sc - dc).elements())[:5]
-        only_d = list((dc - sc).elements())[:5]
+    s_sorted = sorted(s_rows, key=_row_key)
+    d_sorted = sorted(d_rows, key=_row_key)
+    bad = [(a, b) for a, b in zip(s_sorted, d_sorted) if not _close(a, b)]
+    if len(s_rows) != len(d_rows) or bad:
         raise AssertionError(
-            f"{label}: {len(s_rows)} spark rows vs {len(d_rows)} duckdb rows\n"
-            f"only in spark: {only_s}\nonly in duckdb: {only_d}"
+            f"{label}: {len(s_rows)} spark rows vs {len(d_rows)} duckdb rows; "
+            f"{len(bad)} differ, first: {bad[:3]}"
         )
     return len(s_rows)
