@@ -232,3 +232,44 @@ def sessions_by_device(sessions: DataFrame, attrs: Mapping[str, str | None],
     if min_os_version is not None:
         cond = cond & version_at_least("os_version", min_os_version)
     return sessions.where(cond).select("session_id", "device_class", "os_name", "os_version", "start_ts")
+
+
+def offer_gaming_suspects(
+    clicks: DataFrame,
+    sessions: DataFrame,
+    within_seconds: int = 12 * 3600,
+    min_guids: int = 2,
+    min_applying_guids: int = 2,
+    min_rapid_switches: int = 1,
+) -> DataFrame:
+    """Devices whose users appear to clear cookies to take an offer again.
+
+    A device is a suspect when it was seen under at least ``min_guids`` GUIDs, offer
+    applications were submitted under at least ``min_applying_guids`` of them, and at least
+    ``min_rapid_switches`` of its sessions began within ``within_seconds`` of the previous
+    session under another GUID. All three signals are per-device aggregates combined
+    map-side; the rapid switches come from the skew-safe :func:`rapid_sessions`.
+    """
+    applied = F.col("click_name") == F.lit(CONVERSION_CLICK)
+    per_device = clicks.groupBy("device_id").agg(
+        F.count_distinct(non_empty("guid")).alias("guids"),
+        F.count_distinct("session_id").alias("sessions"),
+        F.count_if(applied).alias("applications"),
+        F.count_distinct(F.when(applied, non_empty("guid"))).alias("applying_guids"),
+        F.min("event_ts").alias("first_ts"),
+        F.max("event_ts").alias("last_ts"),
+    )
+    switches = rapid_sessions(sessions, within_seconds).groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("rapid_switches")
+    )
+    scored = per_device.join(switches, "device_id", "left").withColumn(
+        "rapid_switches", F.coalesce("rapid_switches", F.lit(0)).cast("bigint")
+    )
+    return scored.where(
+        (F.col("guids") >= min_guids)
+        & (F.col("applying_guids") >= min_applying_guids)
+        & (F.col("rapid_switches") >= min_rapid_switches)
+    ).select(
+        "device_id", "guids", "sessions", "applications", "applying_guids", "rapid_switches",
+        "first_ts", "last_ts",
+    )

@@ -76,3 +76,9 @@ def sessions_by_device(
     return ops.sessions_by_device(
         sessions(spark, base_dir, DEVICE_FIRST), attrs or {"os_name": "iOS"}, min_os_version
     )
+
+
+def offer_gaming_suspects(spark: SparkSession, base_dir: str, within_seconds: int = 12 * 3600) -> DataFrame:
+    """Devices that look like one user clearing cookies to apply for offers again."""
+    c = with_device_id(clicks(spark, base_dir, SESSION_INPUT))
+    return ops.offer_gaming_suspects(c, sessions(spark, base_dir), within_seconds)

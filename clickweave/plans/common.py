@@ -25,7 +25,7 @@ def reference_sql(name: str) -> str:
     """
     text = (SQL_DIR / f"{name}.sql").read_text()
     for part in ("clicks", "sessions", "points", "triples", "repair", "resolved", "timeline",
-                 "refreshed", "hourly"):
+                 "refreshed", "hourly", "events", "alert_windows"):
         text = text.replace("{%s}" % part, (SQL_DIR / f"{part}_cte.sql").read_text().strip())
     return re.sub(r"VALID_IP\(([\w.]+)\)", lambda m: VALID_IP_SQL.format(c=m.group(1)), text)
 
