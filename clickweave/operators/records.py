@@ -17,8 +17,9 @@ def is_json_object(c: str | Column) -> Column:
     Empty or blank text, truncated or malformed JSON, the literal ``null``, numbers, strings
     and arrays are all false. Never null.
     """
-    parsed = F.try_parse_json(col_of(c))
-    return F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
+    text = col_of(c)
+    # Text that parses as JSON is an object exactly when it opens with a brace.
+    return F.coalesce(F.try_parse_json(text).isNotNull() & text.rlike(r"^\s*\{"), F.lit(False))
 
 
 def distinct_records(records: DataFrame) -> DataFrame:

@@ -70,17 +70,18 @@ def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
     """Parse each body once and add ``reason``: null for a usable event document.
 
     A usable document is a JSON object whose ``id``, ``timestamp`` and ``type`` are present
-    and not null.
+    and not null. The parse sits behind a one-element ``explode`` so that filters on the
+    parsed fields are not pushed below it, which would repeat the parse per predicate.
     """
-    doc = F.try_parse_json(F.col(body))
-    parsed = docs.withColumn("_doc", doc).withColumns(
+    once = docs.select("*", F.explode(F.array(F.try_parse_json(F.col(body)))).alias("_doc"))
+    parsed = once.withColumns(
         {
             "_id": _literal(F.col("_doc"), "$.id"),
             "_ts": _literal(F.col("_doc"), "$.timestamp"),
             "_type": _literal(F.col("_doc"), "$.type"),
         }
     )
-    is_object = F.coalesce(F.schema_of_variant(F.col("_doc")).startswith("OBJECT"), F.lit(False))
+    is_object = F.col("_doc").isNotNull() & F.col(body).rlike(r"^\s*\{")
     reason = (
         F.when(~is_object, F.lit(NOT_OBJECT))
         .when(F.col("_id").isNull(), F.lit(MISSING.format("id")))
