@@ -144,23 +144,42 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return to_min.unionByName(self_link).where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every node has at most one outgoing edge and no edge points at a node that
+    itself points somewhere: then each node points straight at its component's root."""
+    ends = edges.select(F.col("src").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("inn")).unionByName(
+        edges.select(F.col("dst").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("inn"))
+    )
+    bad = ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("inn").alias("inn")).where(
+        (F.col("out") > 1) | ((F.col("out") >= 1) & (F.col("inn") > 0))
+    )
+    return bad.limit(1).count() == 0
+
+
+def connected_components(
+    spark: SparkSession, edges: DataFrame, work_dir: str | None = None, max_rounds: int = 64
+) -> DataFrame:
     """Label every node of an undirected graph with the smallest node id of its component.
 
-    Alternates large-star and small-star rounds (Kiveris et al., SoCC 2014) until an
-    iteration leaves the edge set unchanged, which takes O(log n) rounds. Each round's edges
-    are checkpointed to the shared checkpoint folder, so lineage stays short and a lost
-    executor only recomputes one round. Hubs are handled by aggregates (the per-node minimum
-    combines map-side) and by adaptive skew splitting of the joins.
+    Alternates large-star and small-star rounds (Kiveris et al., SoCC 2014), which takes
+    O(log n) rounds, until the edges form a forest of stars pointing at each component's
+    smallest node. Each round is written once as a Parquet table under ``work_dir`` (by
+    default a fresh folder in the shared checkpoint location), so lineage stays one round
+    long and a lost executor only recomputes the current round. Hubs cost nothing special:
+    the per-node minimum is an aggregate that combines map-side, and adaptive execution
+    splits skewed join partitions.
     """
+    from clickweave.sources import new_work_dir
+
+    work_dir = work_dir or new_work_dir(spark, "components")
     current = edges.select(F.col("src").cast("string"), F.col("dst").cast("string")).where(
         F.col("src").isNotNull() & F.col("dst").isNotNull()
-    ).distinct().checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+    )
+    for n in range(max_rounds):
+        path = f"{work_dir}/round={n}"
+        _small_star(_large_star(current)).write.parquet(path)
+        current = spark.read.parquet(path)
+        if _is_star_forest(current):
             break
     else:
         raise RuntimeError("connected components did not converge")
