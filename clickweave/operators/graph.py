@@ -60,6 +60,14 @@ def vertices(edges: DataFrame) -> DataFrame:
     return sessions.unionByName(shared).dropDuplicates(["id"])
 
 
+def address_vertices(clicks: DataFrame) -> DataFrame:
+    """The address nodes of the behaviour graph, ``(id, kind, label)``, straight from clicks."""
+    ips = clicks.where(F.col("session_id").isNotNull()).select(non_empty("ip").alias("label"))
+    return ips.where(F.col("label").isNotNull()).distinct().select(
+        F.concat(F.lit("ip:"), F.col("label")).alias("id"), F.lit("ip").alias("kind"), "label"
+    )
+
+
 def session_attributes(clicks: DataFrame) -> DataFrame:
     """Distinct ``(attribute, value, session_id)``: each session's devices, non-empty
     addresses and non-empty GUIDs."""

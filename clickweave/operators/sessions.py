@@ -140,14 +140,20 @@ def gap_sessions(
     )
 
 
-def click_transitions(clicks: DataFrame) -> DataFrame:
-    """Count each directed step from a click name to the next click's name in its session."""
-    w = Window.partitionBy("session_id").orderBy("event_ts", "event_id")
-    steps = clicks.select(
-        F.col("click_name").alias("from_click"),
-        F.lead("click_name").over(w).alias("to_click"),
-        F.lead(F.lit(True)).over(w).alias("_has_next"),
-    ).where(F.col("_has_next"))
+def click_transitions(clicks: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Count each directed step from a click name to the next click's name in its session.
+
+    Each click is paired with the click before it in its session (the same pairs as with
+    the next one); the previous-click lookup is time-bucketed, so one enormous session does
+    not end up in a single task.
+    """
+    df = clicks.where(F.col("session_id").isNotNull()).select(
+        "session_id", "event_ts", "event_id", "click_name", F.lit(True).alias("_seen")
+    )
+    df = with_previous(df, "session_id", "event_ts", "event_id", ["click_name", "_seen"], bucket_seconds)
+    steps = df.where(F.col("prev__seen")).select(
+        F.col("prev_click_name").alias("from_click"), F.col("click_name").alias("to_click")
+    )
     return steps.groupBy("from_click", "to_click").agg(F.count(F.lit(1)).alias("transitions"))
 
 

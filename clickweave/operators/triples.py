@@ -100,20 +100,25 @@ def _triple(s: Column, p: str, o: Column, is_node: bool) -> Column:
     )
 
 
-def _node_block(doc: Column, eid: Column, kind: str, base: str, fields: Sequence[str]) -> list[Column]:
+def _node_block(doc: Column, eid: Column, kind: str, base: str,
+                fields: Sequence[str]) -> list[tuple[str, Column]]:
     node = node_id(kind, eid)
-    out = [_triple(node, TYPE, F.lit(KINDS[kind]), False)]
+    out = [(TYPE, _triple(node, TYPE, F.lit(KINDS[kind]), False))]
     for f in fields:
-        out.append(_triple(node, f, F.coalesce(_literal(doc, f"{base}.{f}"), F.lit("")), False))
+        out.append((f, _triple(node, f, F.coalesce(_literal(doc, f"{base}.{f}"), F.lit("")), False)))
     return out
 
 
-def documents_to_triples(parsed: DataFrame) -> DataFrame:
+def documents_to_triples(parsed: DataFrame, predicates: Sequence[str] | None = None) -> DataFrame:
     """Triples of every usable parsed document (see :func:`parse_documents`), de-duplicated.
 
     Per event: the Event node and its id, timestamp and type; the Device node (user agent and
     device class from ``data``) always; EventData, its PageInfo and GeoLocation only when the
     object is present and has at least one key. Missing literals are ``""``.
+
+    A lookup that needs only some predicates passes them as ``predicates``; the other
+    triples are then never generated, which Catalyst could not prune by itself once they
+    sit in one generated array.
     """
     doc, eid = F.col("_doc"), F.col("_id")
     ev = node_id("event", eid)
@@ -121,29 +126,34 @@ def documents_to_triples(parsed: DataFrame) -> DataFrame:
     has_pi = has_ed & _non_empty_object(doc, "$.data.eventData.pageInfo")
     has_geo = _non_empty_object(doc, "$.data.geoLocation")
 
-    def when(cond: Column, items: list[Column]) -> list[Column]:
-        return [F.when(cond, t) for t in items]
+    def when(cond: Column, items: list[tuple[str, Column]]) -> list[tuple[str, Column]]:
+        return [(p, F.when(cond, t)) for p, t in items]
+
+    def edge(cond: Column, src: Column, predicate: str, kind: str) -> list[tuple[str, Column]]:
+        return when(cond, [(predicate, _triple(src, predicate, node_id(kind, eid), True))])
 
     items = [
-        _triple(ev, TYPE, F.lit("Event"), False),
-        _triple(ev, "id", eid, False),
-        _triple(ev, "timestamp", F.col("_ts"), False),
-        _triple(ev, "type", F.col("_type"), False),
-        *when(has_ed, [_triple(ev, "hasEventData", node_id("eventData", eid), True)]),
+        (TYPE, _triple(ev, TYPE, F.lit("Event"), False)),
+        ("id", _triple(ev, "id", eid, False)),
+        ("timestamp", _triple(ev, "timestamp", F.col("_ts"), False)),
+        ("type", _triple(ev, "type", F.col("_type"), False)),
+        *edge(has_ed, ev, "hasEventData", "eventData"),
         *when(has_ed, _node_block(doc, eid, "eventData", "$.data.eventData",
                                   ["datapointAppID", "clickName"])),
-        *when(has_pi, [_triple(node_id("eventData", eid), "hasPageInfo", node_id("pageInfo", eid), True)]),
+        *edge(has_pi, node_id("eventData", eid), "hasPageInfo", "pageInfo"),
         *when(has_pi, _node_block(doc, eid, "pageInfo", "$.data.eventData.pageInfo",
                                   ["country", "city", "locale"])),
-        _triple(ev, "hasDevice", node_id("device", eid), True),
+        *edge(F.lit(True), ev, "hasDevice", "device"),
         *_node_block(doc, eid, "device", "$.data", ["userAgent", "deviceClass"]),
-        *when(has_geo, [_triple(ev, "hasGeoLocation", node_id("geoLocation", eid), True)]),
+        *edge(has_geo, ev, "hasGeoLocation", "geoLocation"),
         *when(has_geo, _node_block(doc, eid, "geoLocation", "$.data.geoLocation",
                                    ["country", "region", "continent"])),
     ]
+    if predicates is not None:
+        items = [item for item in items if item[0] in set(predicates)]
     usable = parsed.where(F.col("reason").isNull())
-    triples = usable.select(F.inline(F.filter(F.array(*items), lambda t: t.isNotNull())))
-    return triples.dropDuplicates(["subject", "predicate", "object", "is_node"])
+    generated = F.filter(F.array(*[t for _, t in items]), lambda t: t.isNotNull())
+    return usable.select(F.inline(generated)).dropDuplicates(["subject", "predicate", "object", "is_node"])
 
 
 def escape_literal(c: Column) -> Column:

@@ -18,9 +18,9 @@ def parsed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.parse_documents(json_files(read_table(spark, base_dir, "event_files")))
 
 
-def graph(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The triples of every usable exported event document."""
-    return ops.documents_to_triples(parsed_documents(spark, base_dir))
+def graph(spark: SparkSession, base_dir: str, predicates: Sequence[str] | None = None) -> DataFrame:
+    """The triples of every usable exported event document (only ``predicates`` if given)."""
+    return ops.documents_to_triples(parsed_documents(spark, base_dir), predicates)
 
 
 def documents_to_triples(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -59,14 +59,15 @@ def sheet_id_triples(spark: SparkSession, base_dir: str, out_dir: str | None = N
 def find_event(spark: SparkSession, base_dir: str, ids: Sequence[str] | None = None) -> DataFrame:
     """Event nodes by exact id, one row each with id, timestamp and type."""
     id_frame = None if ids is None else spark.createDataFrame([(i,) for i in ids], "id string")
-    return ops.find_event(graph(spark, base_dir), id_frame)
+    triples = graph(spark, base_dir, [ops.TYPE, "id", "timestamp", "type"])
+    return ops.find_event(triples, id_frame)
 
 
 def events_by_hour(
     spark: SparkSession, base_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END
 ) -> DataFrame:
     """Event nodes with a timestamp in ``[start, end]`` and their UTC hour."""
-    return ops.find_by_time(graph(spark, base_dir), start, end)
+    return ops.find_by_time(graph(spark, base_dir, [ops.TYPE, "id", "timestamp"]), start, end)
 
 
 def find_by_terms(
@@ -77,7 +78,7 @@ def find_by_terms(
     mode: str = "all",
 ) -> DataFrame:
     """Nodes whose literal for an indexed predicate holds any or all of the words."""
-    return ops.find_by_terms(graph(spark, base_dir), predicate, terms, mode)
+    return ops.find_by_terms(graph(spark, base_dir, [predicate]), predicate, terms, mode)
 
 
 def traverse_graph(
@@ -87,7 +88,8 @@ def traverse_graph(
     path: Sequence[tuple[str, str]] = (("hasEventData", "forward"), ("hasPageInfo", "forward")),
 ) -> DataFrame:
     """Nodes reached from the start nodes (default: every Event node) along a path."""
-    triples = graph(spark, base_dir)
+    hops = list(dict.fromkeys(p for p, _ in path))
+    triples = graph(spark, base_dir, [ops.TYPE, *hops])
     if start is None:
         start_nodes = triples.where(
             (F.col("predicate") == ops.TYPE) & (F.col("object") == "Event")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickweave.functions import is_valid_ipv4
 from clickweave.operators import graph
@@ -79,8 +78,7 @@ def threat_match(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     feed = read_table(spark, base_dir, "threat_feed")
     c = clicks(spark, base_dir, ["ip"])
     tagged = ops.threat_match(c, feed)
-    ip_nodes = graph.vertices(graph.behavior_edges(device_clicks(
-        spark, base_dir, ["page_name", "browser_name", "browser_version"]))).where(F.col("kind") == "ip")
+    ip_nodes = graph.address_vertices(clicks(spark, base_dir, ["ip", "session_id"]))
     ip_nodes.join(ops.threat_indicators(feed).withColumnRenamed("ip", "label"), "label").write.parquet(
         out_dir or new_work_dir(spark, "threat_ip_nodes")
     )
