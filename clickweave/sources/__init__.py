@@ -10,13 +10,14 @@ from clickweave.sources.records import (
     row_json,
     scan_partition,
 )
-from clickweave.sources.tables import new_work_dir, read_table, table_path, work_root
+from clickweave.sources.tables import new_work_dir, preview, read_table, table_path, work_root
 
 __all__ = [
     "encode_keyed",
     "encode_random_key",
     "json_files",
     "new_work_dir",
+    "preview",
     "publish_counts",
     "publish_records",
     "read_json_documents",

@@ -12,13 +12,8 @@ def read_json_documents(spark: SparkSession, path: str, glob: str = "*.json") ->
     Each file is read whole, so pretty-printed documents keep their line breaks. Files that
     do not match ``glob`` (temporary or checksum files) are skipped.
     """
-    return (
-        spark.read.option("wholetext", "true")
-        .option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", "true")
-        .text(path)
-        .select(F.input_file_name().alias("file_path"), F.col("value").alias("body"))
-    )
+    docs = spark.read.text(path, wholetext=True, pathGlobFilter=glob, recursiveFileLookup=True)
+    return docs.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("body"))
 
 
 def json_files(files: DataFrame, path_col: str = "file_path") -> DataFrame:

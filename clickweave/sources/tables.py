@@ -60,3 +60,8 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     Each run gets its own folder, so a rerun never reads or overwrites another run's state.
     """
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def preview(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> DataFrame:
+    """A few rows of a stage for a person to look at; in no set order unless ``order_by``."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
