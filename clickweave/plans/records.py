@@ -160,7 +160,10 @@ def guid_device_class_summary(
         trigger={"availableNow": True},
     )
     query.awaitTermination()
-    cells = read_field_state(spark, f"{work_dir}/state")
+    # One pass over the stored cells folds and pivots at once: every GUID with any cell gets
+    # a row (so GUIDs that never had a class land in the null group), holding the newest
+    # non-null value of each of the two fields.
+    cells = spark.read.parquet(f"{work_dir}/state")
     devices = state.read_mapped(cells, ["device_class", "user_agent"], version="seq")
     stats = fp.device_class_stats(devices, "row_key", "device_class", "user_agent")
     result = fp.device_class_fingerprint(stats)
