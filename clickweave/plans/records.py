@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from clickweave.sources import (
     encode_keyed,
     encode_random_key,
     new_work_dir,
+    publish_records,
     read_records,
     read_table,
     row_json,
@@ -27,6 +29,8 @@ from clickweave.streaming.ingest import (
     stream_ingest_raw,
 )
 
+log = logging.getLogger(__name__)
+
 DEFAULT_DAY = dt.date(2026, 3, 15)
 
 # The landed topic is the file event_messages.parquet inside the table folder.
@@ -48,41 +52,46 @@ PUBLISHED_SCHEMA = T.StructType(
 )
 
 
-def _publish(records: DataFrame, spark: SparkSession, purpose: str, out_dir: str | None) -> DataFrame:
-    out_dir = out_dir or new_work_dir(spark, purpose)
-    records.write.mode("append").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+def publish_day(
+    spark: SparkSession,
+    base_dir: str,
+    day: dt.date | str = DEFAULT_DAY,
+    keyed: bool = True,
+    out_dir: str | None = None,
+) -> tuple[DataFrame, dict[str, int]]:
+    """Publish one load day of clicks and return the published records and the counts.
+
+    Only the requested ``partition_date`` is read (the filter reaches the scan). With
+    ``keyed`` each row with a GUID becomes a record keyed by it; otherwise every row gets a
+    fresh random UUID key. The rows read (and, keyed, the rows with a GUID) are counted by
+    an observation on the same pass that writes the records. Errors propagate.
+    """
+    day_rows = scan_partition(read_table(spark, base_dir, "click_log"), "partition_date", day)
+    counts = Observation("publish_counts")
+    aggs = [F.count(F.lit(1)).alias("rows_read")]
+    if keyed:
+        aggs.append(F.count("guid").alias("rows_keyed"))
+    observed = day_rows.observe(counts, *aggs)
+    out = encode_keyed(observed, "guid") if keyed else encode_random_key(observed)
+    out_dir = out_dir or new_work_dir(spark, "publish_keyed" if keyed else "publish_random")
+    publish_records(out, "parquet", out_dir)
+    report = counts.get
+    log.info("published %s of %s: %s", "keyed records" if keyed else "records", day, report)
+    return spark.read.parquet(out_dir), report
 
 
 def publish_day_keyed(
     spark: SparkSession, base_dir: str, day: dt.date | str = DEFAULT_DAY, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish one load day of clicks as records keyed by GUID.
-
-    Only the requested ``partition_date`` is read (the filter reaches the scan). The rows
-    read and the rows with a GUID are counted by an observation on the same pass that writes
-    the records; both counts are in ``publish_day_keyed.last_counts`` afterwards.
-    """
-    day_rows = scan_partition(read_table(spark, base_dir, "click_log"), "partition_date", day)
-    counts = Observation("publish_counts")
-    observed = day_rows.observe(
-        counts, F.count(F.lit(1)).alias("rows_read"), F.count("guid").alias("rows_keyed")
-    )
-    out = _publish(encode_keyed(observed, "guid"), spark, "publish_keyed", out_dir)
-    publish_day_keyed.last_counts = counts.get
-    return out
+    """Publish one load day of clicks as records keyed by GUID, one per row with a GUID."""
+    return publish_day(spark, base_dir, day, True, out_dir)[0]
 
 
 def publish_day_random_keys(
     spark: SparkSession, base_dir: str, day: dt.date | str = DEFAULT_DAY, out_dir: str | None = None
 ) -> DataFrame:
     """Publish one load day of clicks, each row under a fresh random UUID key."""
-    day_rows = scan_partition(read_table(spark, base_dir, "click_log"), "partition_date", day)
-    counts = Observation("publish_counts")
-    observed = day_rows.observe(counts, F.count(F.lit(1)).alias("rows_read"))
-    out = _publish(encode_random_key(observed), spark, "publish_random", out_dir)
-    publish_day_random_keys.last_counts = counts.get
-    return out
+    return publish_day(spark, base_dir, day, False, out_dir)[0]
 
 
 def message_rejects(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ def as_key(d: dict):
 
 
 def test_publish_keyed_round_trip_and_counts(spark, sf001):
-    out = records.publish_day_keyed(spark, sf001, DAY, tempfile.mkdtemp(prefix="keyed-") + "/t")
+    out, counts = records.publish_day(spark, sf001, DAY, True, tempfile.mkdtemp(prefix="keyed-") + "/t")
     day_rows = read_table(spark, sf001, "click_log").where(F.col("partition_date") == F.lit(DAY)).collect()
     keyed = [r for r in day_rows if r.guid is not None]
     published = out.collect()
@@ -51,7 +51,6 @@ def test_publish_keyed_round_trip_and_counts(spark, sf001):
     assert Counter(as_key(parsed_value(r.value)) for r in published) == Counter(
         as_key(row_as_json_dict(r)) for r in keyed)
     assert all(r.key == json.loads(r.value)["guid"] for r in published)
-    counts = records.publish_day_keyed.last_counts
     assert counts == {"rows_read": len(day_rows), "rows_keyed": len(keyed)}
 
 
