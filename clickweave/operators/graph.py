@@ -135,14 +135,17 @@ def similar_devices(devices: DataFrame, min_shared: int = 4,
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every neighbour larger than a node to the smallest node around it. Repeated
+    edges are left in; the small-star step that always follows removes them."""
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     low = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
     return both.join(low, "src").where(F.col("dst") > F.col("src")).select(
         F.col("dst").alias("src"), F.col("m").alias("dst")
-    ).distinct()
+    )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
+    """Point every node and its smaller neighbours at the smallest of them, de-duplicated."""
     oriented = edges.select(
         F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
     ).where(F.col("src") != F.col("dst"))
@@ -202,20 +205,23 @@ def linked_session_groups(spark: SparkSession, clicks: DataFrame) -> DataFrame:
     """Group sessions connected, however indirectly, through shared devices or addresses.
 
     ``group_id`` is the smallest session id of the group; ``group_size`` its session count.
+    Each device or address is first collapsed onto the smallest session that uses it (an
+    aggregate, so a hub address costs one row per task), which turns every hub into a star
+    before the iterative connected-components rounds run on sessions alone.
     """
-    links = clicks.where(F.col("session_id").isNotNull()).select(
-        F.concat(F.lit("s:"), "session_id").alias("src"),
+    touches = clicks.where(F.col("session_id").isNotNull()).select(
+        "session_id",
         F.explode(F.array(
             F.concat(F.lit("d:"), "device_id"),
             F.concat(F.lit("i:"), non_empty("ip")),
-            F.concat(F.lit("s:"), "session_id"),
-        )).alias("dst"),
-    ).where(F.col("dst").isNotNull()).distinct()
-    labels = connected_components(spark, links)
-    sessions = labels.where(F.col("node").startswith("s:")).select(
-        F.substring("node", 3, 1 << 30).alias("session_id"), "component"
-    )
-    groups = sessions.groupBy("component").agg(
-        F.min("session_id").alias("group_id"), F.count(F.lit(1)).alias("group_size")
+        )).alias("attr"),
+    ).where(F.col("attr").isNotNull())
+    roots = touches.groupBy("attr").agg(F.min("session_id").alias("root"))
+    # Every session reaches at least its device (the device id is never null), so every
+    # session appears among these edges.
+    edges = touches.join(roots, "attr").select(F.col("session_id").alias("src"), F.col("root").alias("dst"))
+    labels = connected_components(spark, edges)
+    groups = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(groups, "component").select(
+        F.col("node").alias("session_id"), F.col("component").alias("group_id"), "group_size"
     )
-    return sessions.join(groups, "component").select("session_id", "group_id", "group_size")
