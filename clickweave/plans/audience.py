@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickweave.operators import audience as ops
 from clickweave.operators.clicks import with_device_id
-from clickweave.operators.sessions import SESSION_INPUT
+from clickweave.operators.sessions import SESSION_INPUT, session_summary
 from clickweave.plans.common import clicks, sessions
 
 DEVICE_FIRST = ("browser_name", "browser_version", "os_name", "os_version", "device_class")
@@ -81,4 +81,4 @@ def sessions_by_device(
 def offer_gaming_suspects(spark: SparkSession, base_dir: str, within_seconds: int = 12 * 3600) -> DataFrame:
     """Devices that look like one user clearing cookies to apply for offers again."""
     c = with_device_id(clicks(spark, base_dir, SESSION_INPUT))
-    return ops.offer_gaming_suspects(c, sessions(spark, base_dir), within_seconds)
+    return ops.offer_gaming_suspects(c, session_summary(c), within_seconds)

@@ -10,7 +10,7 @@ from clickweave.functions import is_valid_ipv4
 from clickweave.operators import graph
 from clickweave.operators import ip as ops
 from clickweave.operators.clicks import with_device_id
-from clickweave.operators.sessions import SESSION_INPUT
+from clickweave.operators.sessions import SESSION_INPUT, session_summary
 from clickweave.plans.common import clicks, sessions
 from clickweave.sources import new_work_dir, read_table
 
@@ -31,13 +31,13 @@ def sessions_by_ip(
     valid, rejected = ops.check_addresses(requested)
     rejected.write.parquet(out_dir or new_work_dir(spark, "rejected_addresses"))
     c = clicks(spark, base_dir, SESSION_INPUT)
-    return ops.sessions_by_ip(c, sessions(spark, base_dir), valid)
+    return ops.sessions_by_ip(c, session_summary(c), valid)
 
 
 def geo_insights_by_ip(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
     """Each address's latest place, the place's mean session duration and its top pages."""
     c = clicks(spark, base_dir, [*SESSION_INPUT, "page_name"])
-    return ops.geo_insights_by_ip(c, sessions(spark, base_dir), k)
+    return ops.geo_insights_by_ip(c, session_summary(c), k)
 
 
 def metric_counts(spark: SparkSession, base_dir: str, metric: str = "device_class") -> DataFrame:
@@ -65,10 +65,9 @@ def ip_range_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ip_reputation(spark: SparkSession, base_dir: str) -> DataFrame:
     """A 0..1 risk score per address from sessions, devices and past fraud."""
+    c = device_clicks(spark, base_dir)
     return ops.ip_reputation(
-        ops.valid_ip_sessions(sessions(spark, base_dir)),
-        device_clicks(spark, base_dir),
-        read_table(spark, base_dir, "fraud_incidents"),
+        ops.valid_ip_sessions(session_summary(c)), c, read_table(spark, base_dir, "fraud_incidents")
     )
 
 
