@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickweave.operators import sessions as ops
 from clickweave.plans.common import clicks, sessions
@@ -39,3 +40,20 @@ def drop_off(spark: SparkSession, base_dir: str) -> DataFrame:
 def unusual_paths(spark: SparkSession, base_dir: str, min_support: int = 2) -> DataFrame:
     """Sessions whose path repeats a step or is rarer than ``min_support`` sessions."""
     return ops.unusual_paths(sessions(spark, base_dir), min_support)
+
+
+# Every first-click column any session job reports.
+ALL_FIRST_CLICK = ("browser_name", "browser_version", "os_name", "os_version", "device_class")
+
+
+def write_sessions(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Build the session table once, with every first-click column the session jobs use,
+    and write it partitioned by start day.
+
+    The operators in :mod:`clickweave.operators.audience`, :mod:`~clickweave.operators.ip`
+    and :mod:`~clickweave.operators.sessions` take a sessions DataFrame, so scheduled jobs can
+    read this table instead of regrouping the clicks every time.
+    """
+    table = sessions(spark, base_dir, ALL_FIRST_CLICK).withColumn("start_day", F.to_date("start_ts"))
+    table.write.partitionBy("start_day").parquet(out_dir)
+    return spark.read.parquet(out_dir)

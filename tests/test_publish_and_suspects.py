@@ -95,3 +95,14 @@ def test_offer_gaming_flags_follow_their_definition(spark):
     assert {r.session_id for r in rapid_sessions(sessions).collect()} == {"s2", "s4"}
     got = {r.device_id: (r.guids, r.applying_guids, r.rapid_switches) for r in offer_gaming_suspects(df, sessions).collect()}
     assert got == {"kiosk": (2, 2, 1)}
+
+
+def test_written_session_table_feeds_the_operators(spark, sf001):
+    from clickweave.operators.audience import compatibility_stats
+    from clickweave.plans import audience, sessions as session_jobs
+
+    def rows(df):
+        return Counter(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect())
+
+    table = session_jobs.write_sessions(spark, sf001, tempfile.mkdtemp(prefix="sessions-") + "/t")
+    assert rows(compatibility_stats(table.drop("start_day"))) == rows(audience.compatibility_stats(spark, sf001))
