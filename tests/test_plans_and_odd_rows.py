@@ -150,3 +150,14 @@ def test_prefix_lookup_is_pushed_to_the_scan(spark, sf0001):
 def test_top_k_limits_rows_before_the_shuffle(spark, sf0001):
     plan = executed(identity.recent_events(spark, sf0001))
     assert "WindowGroupLimit" in plan
+
+
+def test_hot_key_sequences_are_split_by_time_bucket(spark, sf0001):
+    import re
+
+    # Rows move by (key, time bucket); only the one-row-per-bucket summaries move by key.
+    gap_plan = executed(sessions.gap_sessions(spark, sf0001))
+    assert re.search(r"hashpartitioning\(guid#\d+, _bucket#\d+L?, \d+\)", gap_plan)
+    burst_plan = executed(ip.ip_bursts(spark, sf0001))
+    assert re.search(r"hashpartitioning\(ip#\d+, _slice#\d+L?, \d+\)", burst_plan)
+    assert not re.search(r"hashpartitioning\(ip#\d+, \d+\)", burst_plan)
