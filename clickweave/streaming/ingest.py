@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -49,12 +50,14 @@ def stream_ingest_raw(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if record_id:
             batch = batch.dropDuplicates(list(record_id))
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         batch.where(F.col(key).isNull()).withColumn("reason", F.lit("null_key")).write.mode(
             "overwrite"
         ).parquet(_batch_path(rejects, batch_id))
         upsert_raw(batch, key=key, seq=seq).write.mode("overwrite").parquet(
             _batch_path(target, batch_id)
         )
+        batch.unpersist()
 
     return _start(stream, handle, checkpoint, trigger or {"processingTime": "10 seconds"}, "ingest_raw")
 
@@ -87,7 +90,8 @@ def stream_ingest_fields(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if record_id:
             batch = batch.dropDuplicates(list(record_id))
-        flagged = with_reject_reason(batch, key, value)
+        # Validate each record once; the batch feeds two writes.
+        flagged = with_reject_reason(batch, key, value).persist(StorageLevel.MEMORY_AND_DISK)
         flagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
             _batch_path(rejects, batch_id)
         )
@@ -95,6 +99,7 @@ def stream_ingest_fields(
         json_to_cells(good, key, value, seq, family).write.mode("overwrite").parquet(
             _batch_path(target, batch_id)
         )
+        flagged.unpersist()
 
     return _start(
         stream, handle, checkpoint, trigger or {"processingTime": "10 seconds"}, "ingest_fields"
