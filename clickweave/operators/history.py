@@ -1,8 +1,8 @@
 """Time series kept as store cells: ``value_<ms>`` cells plus stored latest value and time.
 
-Lookups work for any number of ids at once. A literal list of prefixes becomes an ``OR`` of
-``startswith`` filters that reach the Parquet scan; a DataFrame of ids is matched with an
-equi-join on each key's prefixes, never with a cross join.
+Lookups work for any number of ids at once. A short list of ids becomes filters that reach
+the Parquet scan; a long list or a DataFrame of ids is matched with an equi-join on each
+key's prefixes, never with a cross join.
 """
 
 from __future__ import annotations
@@ -91,12 +91,31 @@ def latest_value(cells: DataFrame, ids: DataFrame | None = None, version: str =
     ).where(F.col("latest_value").isNotNull() & F.col("latest_timestamp").isNotNull())
 
 
+# Up to this many ids become pushed-down ``startswith`` filters; more become a join.
+MAX_FILTER_IDS = 64
+
+
+def with_key_prefix(df: DataFrame, ids: Sequence[str], key: str = "row_key") -> DataFrame:
+    """Rows whose key starts with at least one id, each row once.
+
+    A short list is an ``OR`` of ``startswith`` tests that reaches the Parquet scan. A long
+    one matches the distinct keys to the ids with :func:`prefix_matches` (an equi-join on each
+    key's prefixes) and keeps the rows of the matching keys with a semi-join, so the work
+    does not grow with the number of ids times the number of rows.
+    """
+    ids = list(dict.fromkeys(ids))
+    if len(ids) <= MAX_FILTER_IDS:
+        return df.where(any_prefix(F.col(key), ids))
+    keys = df.select(F.col(key).alias("_key")).distinct()
+    matching = prefix_matches(keys, ids_frame(df.sparkSession, ids), "_key").select("_key")
+    return df.join(matching, F.col(key) == F.col("_key"), "left_semi")
+
+
 def scan_prefix(cells: DataFrame, ids: Sequence[str], qualifier_prefix: str = HISTORY_PREFIX) -> DataFrame:
     """Cell versions whose row key starts with any id and whose qualifier starts with the
-    prefix, in any family. Both tests are pushed to the scan."""
-    return cells.where(
-        any_prefix(F.col("row_key"), ids) & F.col("qualifier").startswith(qualifier_prefix)
-    ).select("row_key", "family", "qualifier", "value", "cell_ts")
+    prefix, in any family. For a short id list both tests are pushed to the scan."""
+    wanted = cells.where(F.col("qualifier").startswith(qualifier_prefix))
+    return with_key_prefix(wanted, ids).select("row_key", "family", "qualifier", "value", "cell_ts")
 
 
 def history_points(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -126,16 +145,17 @@ def history_range(
     match: str = "prefix",
 ) -> DataFrame:
     """Points of the ids with ``start <= ts <= end`` (both inclusive), by key and time."""
-    if match == "exact":
-        keys = F.col("row_key").isin(list(dict.fromkeys(ids)))
+    in_range = points.where(F.col("ts").between(start, end))
+    if match == "exact" and len(set(ids)) <= MAX_FILTER_IDS:
+        chosen = in_range.where(F.col("row_key").isin(list(dict.fromkeys(ids))))
+    elif match == "exact":
+        chosen = in_range.join(ids_frame(points.sparkSession, ids).withColumnRenamed("id", "row_key"),
+                               "row_key", "left_semi")
     elif match == "prefix":
-        keys = any_prefix(F.col("row_key"), ids)
+        chosen = with_key_prefix(in_range, ids)
     else:
         raise ValueError("match must be 'prefix' or 'exact'")
-    return (
-        points.where(keys & F.col("ts").between(start, end))
-        .orderBy("row_key", "ts")
-    )
+    return chosen.orderBy("row_key", "ts")
 
 
 def history_map(points: DataFrame, ids: DataFrame) -> DataFrame:

@@ -35,8 +35,7 @@ def history_prefix_scan(
 def points_and_rejects(
     spark: SparkSession, base_dir: str, ids: Sequence[str] = ("",)
 ) -> tuple[DataFrame, DataFrame]:
-    cells = history_cells(spark, base_dir).where(ops.any_prefix(F.col("row_key"), list(ids)))
-    return ops.history_points(cells)
+    return ops.history_points(ops.with_key_prefix(history_cells(spark, base_dir), list(ids)))
 
 
 def history_points(

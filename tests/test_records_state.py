@@ -180,3 +180,16 @@ def test_build_history_reads_back_through_lookups(spark):
     assert [(r.row_key, r.latest_value, r.latest_timestamp) for r in latest] == [("7", "apply_submit", 1772409600000)]
     points, _ = hist.history_points(cells)
     assert {(r.ts, r.value) for r in points.collect()} == {(1772323200001, "search"), (1772409600000, "apply_submit")}
+
+
+def test_long_id_lists_match_like_short_ones(spark):
+    points, _ = hist.history_points(history_cells(spark))
+    many = ["u1"] + [f"zz{i}" for i in range(100)]
+    assert len(many) > hist.MAX_FILTER_IDS
+    short = [tuple(r) for r in hist.history_range(points, ["u1"]).collect()]
+    assert [tuple(r) for r in hist.history_range(points, many).collect()] == short
+    exact = [tuple(r) for r in hist.history_range(points, many, match="exact").collect()]
+    assert exact == [t for t in short if t[0] == "u1"]
+    cells = history_cells(spark)
+    assert sorted(hist.scan_prefix(cells, many).collect()) == sorted(hist.scan_prefix(cells, ["u1"]).collect())
+    assert sorted(hist.scan_prefix(cells, ["u1", "u"] + many).collect()) == sorted(hist.scan_prefix(cells, ["u"]).collect())
