@@ -10,11 +10,16 @@ from clickweave.functions.columns import (
     ipv4_to_long,
     is_valid_ipv4,
     length_prefixed_id,
+    local_hour,
     mask_ipv4,
     non_empty,
     order_key,
     seconds_between,
     sha256_join,
+    utc_day,
+    utc_hour,
+    utc_hour_label,
+    utc_week,
     version_at_least,
 )
 
@@ -28,10 +33,15 @@ __all__ = [
     "ipv4_to_long",
     "is_valid_ipv4",
     "length_prefixed_id",
+    "local_hour",
     "mask_ipv4",
     "non_empty",
     "order_key",
     "seconds_between",
     "sha256_join",
+    "utc_day",
+    "utc_hour",
+    "utc_hour_label",
+    "utc_week",
     "version_at_least",
 ]

@@ -160,3 +160,37 @@ def version_at_least(c: str | Column, minimum: str) -> Column:
     )
     # Arrays of equal length compare element by element.
     return F.coalesce(padded >= want_padded, F.lit(False)) & got.isNotNull()
+
+
+# Time buckets in UTC, computed from epoch seconds so that they do not depend on the
+# session time zone (1970-01-01, day 0 of the epoch, was a Thursday).
+SECONDS_PER_DAY = 86400
+
+
+def utc_day(c: str | Column) -> Column:
+    """The UTC calendar date of a timestamp."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col_of(c)) / SECONDS_PER_DAY).cast("int"))
+
+
+def utc_hour(c: str | Column) -> Column:
+    """The timestamp truncated to the start of its UTC hour."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(col_of(c)) / 3600) * 3600)
+
+
+def utc_week(c: str | Column) -> Column:
+    """The timestamp truncated to Monday 00:00 UTC of its week."""
+    days = F.floor(F.unix_seconds(col_of(c)) / SECONDS_PER_DAY)
+    monday = days - F.pmod(days + 3, F.lit(7))
+    return F.timestamp_seconds(monday * SECONDS_PER_DAY)
+
+
+def utc_hour_label(c: str | Column) -> Column:
+    """``yyyy-MM-dd HH`` of the timestamp in UTC."""
+    hour = F.floor(F.pmod(F.unix_seconds(col_of(c)), F.lit(SECONDS_PER_DAY)) / 3600).cast("int")
+    return F.concat(utc_day(c).cast("string"), F.lit(" "), F.lpad(hour.cast("string"), 2, "0"))
+
+
+def local_hour(c: str | Column, zone: Column) -> Column:
+    """The hour of day (0-23) of a timestamp on the wall clock of ``zone``."""
+    shifted = F.unix_seconds(F.from_utc_timestamp(col_of(c), zone))
+    return F.floor(F.pmod(shifted, F.lit(SECONDS_PER_DAY)) / 3600).cast("int")

@@ -13,7 +13,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickweave.functions import CONVERSION_CLICK, non_empty, version_at_least
+from clickweave.functions import (
+    CONVERSION_CLICK,
+    local_hour,
+    non_empty,
+    utc_hour,
+    utc_week,
+    version_at_least,
+)
 from clickweave.operators.ordering import with_previous
 
 # Zone names the JVM does not accept although the IANA database lists them.
@@ -150,7 +157,7 @@ def version_trend(sessions: DataFrame) -> DataFrame:
         F.coalesce("browser_name", F.lit("")), F.lit(" "), F.coalesce("browser_version", F.lit(""))
     )
     weekly = sessions.groupBy(
-        F.date_trunc("week", "start_ts").alias("week"), browser.alias("browser")
+        utc_week("start_ts").alias("week"), browser.alias("browser")
     ).agg(
         F.count(F.lit(1)).alias("sessions"),
         (F.sum("errors") / F.sum("clicks")).alias("error_rate"),
@@ -159,7 +166,7 @@ def version_trend(sessions: DataFrame) -> DataFrame:
         "share", F.col("sessions") / F.sum("sessions").over(Window.partitionBy("week"))
     )
     before = weekly.select(
-        (F.col("week") + F.expr("INTERVAL 7 DAYS")).alias("week"), "browser",
+        F.timestamp_seconds(F.unix_seconds("week") + 7 * 86400).alias("week"), "browser",
         F.col("share").alias("_prev_share"),
     )
     return weekly.join(before, ["week", "browser"], "left").select(
@@ -169,7 +176,7 @@ def version_trend(sessions: DataFrame) -> DataFrame:
 
 
 def hourly_sessions(sessions: DataFrame) -> DataFrame:
-    return sessions.groupBy(F.date_trunc("hour", "start_ts").alias("period")).agg(
+    return sessions.groupBy(utc_hour("start_ts").alias("period")).agg(
         F.count(F.lit(1)).alias("sessions")
     )
 
@@ -214,10 +221,10 @@ def odd_hour_activity(clicks: DataFrame, first_hour: int = 0, last_hour: int = 5
     The local hour uses the click's IANA zone; a null or unknown zone means UTC.
     """
     zone = F.when(F.col("tz").isin(known_zones()), F.col("tz")).otherwise(F.lit("UTC"))
-    local_hour = F.hour(F.from_utc_timestamp(F.col("event_ts"), zone))
+    hour = local_hour("event_ts", zone)
     per_device = clicks.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("clicks"),
-        F.count_if(local_hour.between(first_hour, last_hour)).alias("night_clicks"),
+        F.count_if(hour.between(first_hour, last_hour)).alias("night_clicks"),
     )
     return per_device.withColumn("night_share", F.col("night_clicks") / F.col("clicks"))
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.functions import DEVICE_FIELDS, device_id, non_empty
+from clickweave.functions import DEVICE_FIELDS, device_id, non_empty, utc_hour_label
 
 # Attributes compared when looking for similar devices.
 SIMILARITY_FIELDS = ("user_agent", "device_class", "os_name", "os_version", "screen_resolution")
@@ -38,7 +38,7 @@ def behavior_edges(clicks: DataFrame) -> DataFrame:
                            F.concat(_part("browser_name"), F.lit(" "), _part("browser_version")))),
         ("os", F.when(F.col("os_name").isNotNull() | F.col("os_version").isNotNull(),
                       F.concat(_part("os_name"), F.lit(" "), _part("os_version")))),
-        ("hour", F.date_format("event_ts", "yyyy-MM-dd HH")),
+        ("hour", utc_hour_label("event_ts")),
     ]
     entries = F.array(*[F.struct(F.lit(k).alias("kind"), label.alias("label")) for k, label in targets])
     edges = clicks.where(F.col("session_id").isNotNull()).select(

@@ -12,7 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickweave.functions import ERROR_EVENT, ipv4_to_long, is_valid_ipv4, non_empty, order_key
+from clickweave.functions import (
+    ERROR_EVENT,
+    ipv4_to_long,
+    is_valid_ipv4,
+    non_empty,
+    order_key,
+    utc_day,
+)
 
 # Bits of an IPv4 number kept in the range-join bucket (a /16 block).
 RANGE_BUCKET_SHIFT = 16
@@ -208,7 +215,7 @@ def threat_match(events: DataFrame, feed: DataFrame, id_cols: Sequence[str] = ("
 
 def ip_activity(clicks: DataFrame) -> DataFrame:
     """Per valid address and UTC day: clicks, distinct sessions and GUIDs, and errors."""
-    return clicks.where(is_valid_ipv4("ip")).groupBy("ip", F.to_date("event_ts").alias("day")).agg(
+    return clicks.where(is_valid_ipv4("ip")).groupBy("ip", utc_day("event_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("clicks"),
         F.count_distinct("session_id").alias("sessions"),
         F.count_distinct(non_empty("guid")).alias("guids"),

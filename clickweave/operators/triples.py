@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickweave.functions import utc_hour
+
 TYPE = "dgraph.type"
 
 # Node kinds and the type literal each carries.
@@ -260,7 +262,7 @@ def find_by_time(triples: DataFrame, start: str, end: str) -> DataFrame:
         F.min("object").alias("event_id")
     )
     return hits.join(ids, "subject", "left").select(
-        "subject", "event_id", "ts", F.date_trunc("hour", F.col("ts")).alias("hour")
+        "subject", "event_id", "ts", utc_hour("ts").alias("hour")
     )
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.functions import non_empty
+from clickweave.functions import non_empty, utc_day
 from clickweave.operators import identity as ops
 from clickweave.operators import privacy
 from clickweave.operators.messages import CLICK_COLUMNS, parse_click_messages as parse_messages
@@ -98,7 +98,7 @@ def reprocess_unresolved(spark: SparkSession, base_dir: str, out_dir: str | None
 def unresolved_by_reason(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unresolved events per UTC day and reason, with the distinct GUIDs among them."""
     rows = resolved_clicks(spark, base_dir).where(F.col("reason").isNotNull())
-    return rows.groupBy(F.to_date("event_ts").alias("day"), "reason").agg(
+    return rows.groupBy(utc_day("event_ts").alias("day"), "reason").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct(non_empty("guid")).alias("guids"),
     )

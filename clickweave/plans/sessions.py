@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from clickweave.functions import utc_day
 
 from clickweave.operators import sessions as ops
 from clickweave.plans.common import clicks, sessions
@@ -54,6 +54,6 @@ def write_sessions(spark: SparkSession, base_dir: str, out_dir: str) -> DataFram
     and :mod:`~clickweave.operators.sessions` take a sessions DataFrame, so scheduled jobs can
     read this table instead of regrouping the clicks every time.
     """
-    table = sessions(spark, base_dir, ALL_FIRST_CLICK).withColumn("start_day", F.to_date("start_ts"))
+    table = sessions(spark, base_dir, ALL_FIRST_CLICK).withColumn("start_day", utc_day("start_ts"))
     table.write.partitionBy("start_day").parquet(out_dir)
     return spark.read.parquet(out_dir)

@@ -161,3 +161,20 @@ def test_hot_key_sequences_are_split_by_time_bucket(spark, sf0001):
     burst_plan = executed(ip.ip_bursts(spark, sf0001))
     assert re.search(r"hashpartitioning\(ip#\d+, _slice#\d+L?, \d+\)", burst_plan)
     assert not re.search(r"hashpartitioning\(ip#\d+, \d+\)", burst_plan)
+
+
+TIME_BUCKET_JOBS = ["activity_by_time", "activity_anomalies", "version_trend", "unresolved_by_reason",
+                    "ip_activity_report", "behavior_graph", "events_by_hour", "odd_hour_activity",
+                    "build_history", "customer_timeline"]
+
+
+@pytest.mark.parametrize("name", TIME_BUCKET_JOBS)
+def test_time_buckets_do_not_depend_on_the_session_zone(spark, sf0001, name):
+    fn, _ = JOBS[name]
+    utc = sorted(map(tuple, fn(spark, sf0001).collect()), key=repr)
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = sorted(map(tuple, fn(spark, sf0001).collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc
