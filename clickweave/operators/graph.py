@@ -183,9 +183,13 @@ def connected_components(
     from clickweave.sources import new_work_dir
 
     work_dir = work_dir or new_work_dir(spark, "components")
-    current = edges.select(F.col("src").cast("string"), F.col("dst").cast("string")).where(
+    # The input is written once: the rounds and the final node list both read it, and
+    # whatever produced the edges is not recomputed.
+    edges.select(F.col("src").cast("string"), F.col("dst").cast("string")).where(
         F.col("src").isNotNull() & F.col("dst").isNotNull()
-    )
+    ).write.parquet(f"{work_dir}/input")
+    edges = spark.read.parquet(f"{work_dir}/input")
+    current = edges
     for n in range(max_rounds):
         path = f"{work_dir}/round={n}"
         _small_star(_large_star(current)).write.parquet(path)
