@@ -124,12 +124,21 @@ def history_points(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns ``(points, rejects)``; a cell whose suffix is not a 64-bit integer goes to
     ``rejects`` with its row key, qualifier and reason and never disturbs the points.
     """
+    return split_points(newest_history_cells(cells))
+
+
+def newest_history_cells(cells: DataFrame) -> DataFrame:
+    """The newest version of each ``value_`` cell with its suffix read as a time (or null)."""
     history = cells.where(
         (F.col("family") == HISTORY_FAMILY) & F.col("qualifier").startswith(HISTORY_PREFIX)
     )
-    current = latest_cells(history).withColumn(
+    return latest_cells(history).withColumn(
         "ts", parse_long(F.substring(F.col("qualifier"), len(HISTORY_PREFIX) + 1, 1 << 30))
     )
+
+
+def split_points(current: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Points and rejects of :func:`newest_history_cells`."""
     points = current.where(F.col("ts").isNotNull()).select("row_key", "ts", "value")
     rejects = current.where(F.col("ts").isNull()).select(
         "row_key", "qualifier", F.lit("suffix is not an integer time").alias("reason")

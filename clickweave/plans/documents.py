@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,12 +28,13 @@ def documents_to_triples(spark: SparkSession, base_dir: str, out_dir: str | None
     """Turn every ``.json`` document into triples, write them as one line per triple and
     write the rejected files with their reason."""
     out_dir = out_dir or new_work_dir(spark, "triples")
-    parsed = parsed_documents(spark, base_dir)
+    # Each document is parsed once for both outputs.
+    parsed = parsed_documents(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
     parsed.where(F.col("reason").isNotNull()).select("file_path", "reason").write.parquet(
         f"{out_dir}/rejects"
     )
-    triples = ops.documents_to_triples(parsed)
-    triples.write.parquet(f"{out_dir}/triples")
+    ops.documents_to_triples(parsed).write.parquet(f"{out_dir}/triples")
+    parsed.unpersist()
     stored = spark.read.parquet(f"{out_dir}/triples")
     ops.write_triples(stored, f"{out_dir}/lines")
     return stored
@@ -48,9 +50,11 @@ def sheet_id_triples(spark: SparkSession, base_dir: str, out_dir: str | None = N
     """Type and id triples of each repaired spreadsheet event; rejects and lines written."""
     out_dir = out_dir or new_work_dir(spark, "sheet_triples")
     repaired = ops.repair_json(read_table(spark, base_dir, "sheet_rows"), "json_column")
+    repaired = repaired.persist(StorageLevel.MEMORY_AND_DISK)
     triples, rejects = ops.id_triples(repaired)
     rejects.write.parquet(f"{out_dir}/rejects")
     triples.write.parquet(f"{out_dir}/triples")
+    repaired.unpersist()
     stored = spark.read.parquet(f"{out_dir}/triples")
     ops.write_triples(stored, f"{out_dir}/lines")
     return stored

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,13 +40,18 @@ def points_and_rejects(
 
 
 def history_points(
-    spark: SparkSession, base_dir: str, ids: Sequence[str] = ("",), rejects_dir: str | None = None
+    spark: SparkSession, base_dir: str, ids: Sequence[str] = ("",), out_dir: str | None = None
 ) -> DataFrame:
-    """Every ``value_<ms>`` cell of the requested key prefixes as a time point; cells whose
-    suffix is not a time are written to a rejects folder."""
-    points, rejects = points_and_rejects(spark, base_dir, ids)
-    rejects.write.mode("overwrite").parquet(rejects_dir or new_work_dir(spark, "history_rejects"))
-    return points
+    """Every ``value_<ms>`` cell of the requested key prefixes as a time point, written with
+    the cells whose suffix is not a time (and their reason) beside it, from one pass."""
+    out_dir = out_dir or new_work_dir(spark, "history_points")
+    cells = ops.with_key_prefix(history_cells(spark, base_dir), list(ids))
+    current = ops.newest_history_cells(cells).persist(StorageLevel.MEMORY_AND_DISK)
+    points, rejects = ops.split_points(current)
+    rejects.write.parquet(f"{out_dir}/rejects")
+    points.write.parquet(f"{out_dir}/points")
+    current.unpersist()
+    return spark.read.parquet(f"{out_dir}/points")
 
 
 def history_range(

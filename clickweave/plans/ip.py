@@ -75,9 +75,9 @@ def threat_match(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     """Clicks whose address is in the threat feed, with its indicators; the address nodes of
     the behaviour graph are tagged too and written beside."""
     feed = read_table(spark, base_dir, "threat_feed")
-    c = clicks(spark, base_dir, ["ip"])
+    c = clicks(spark, base_dir, ["ip", "session_id"])
     tagged = ops.threat_match(c, feed)
-    ip_nodes = graph.address_vertices(clicks(spark, base_dir, ["ip", "session_id"]))
+    ip_nodes = graph.address_vertices(c)
     ip_nodes.join(ops.threat_indicators(feed).withColumnRenamed("ip", "label"), "label").write.parquet(
         out_dir or new_work_dir(spark, "threat_ip_nodes")
     )
