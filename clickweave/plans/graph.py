@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from clickweave.operators import graph as ops
@@ -31,13 +32,15 @@ def behavior_graph(spark: SparkSession, base_dir: str, out_dir: str | None = Non
 def session_links(
     spark: SparkSession, base_dir: str, max_degree: int = 1000, out_dir: str | None = None
 ) -> DataFrame:
-    """Pairs of sessions sharing a device, address or GUID; values too common to expand are
-    written to a side table with their session counts."""
-    pairs, capped = ops.session_links(
-        with_device_id(clicks(spark, base_dir, SESSION_INPUT)), max_degree
-    )
-    capped.write.parquet(out_dir or new_work_dir(spark, "capped_link_values"))
-    return pairs
+    """Pairs of sessions sharing a device, address or GUID, written with a side table of the
+    values too common to expand and their session counts; the clicks are prepared once."""
+    out_dir = out_dir or new_work_dir(spark, "session_links")
+    prepared = with_device_id(clicks(spark, base_dir, SESSION_INPUT)).persist(StorageLevel.MEMORY_AND_DISK)
+    pairs, capped = ops.session_links(prepared, max_degree)
+    capped.write.parquet(f"{out_dir}/capped")
+    pairs.write.parquet(f"{out_dir}/pairs")
+    prepared.unpersist()
+    return spark.read.parquet(f"{out_dir}/pairs")
 
 
 def similar_devices(spark: SparkSession, base_dir: str, min_shared: int = 4) -> DataFrame:
