@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -168,10 +169,12 @@ def _is_star_forest(edges: DataFrame) -> bool:
 
 
 def connected_components(
-    spark: SparkSession, edges: DataFrame, work_dir: str | None = None, max_rounds: int = 64
+    spark: SparkSession, edges: DataFrame, work_dir: str | None = None
 ) -> DataFrame:
     """Label every node of an undirected graph with the smallest node id of its component.
 
+    ``edges`` has columns ``src`` and ``dst`` of one type, text or number, which the result keeps.
+
     Alternates large-star and small-star rounds (Kiveris et al., SoCC 2014), which takes
     O(log n) rounds, until the edges form a forest of stars pointing at each component's
     smallest node. Each round is written once as a Parquet table under ``work_dir`` (by
@@ -185,19 +188,17 @@ def connected_components(
     work_dir = work_dir or new_work_dir(spark, "components")
     # The input is written once: the rounds and the final node list both read it, and
     # whatever produced the edges is not recomputed.
-    edges.select(F.col("src").cast("string"), F.col("dst").cast("string")).where(
+    edges.select("src", "dst").where(
         F.col("src").isNotNull() & F.col("dst").isNotNull()
     ).write.parquet(f"{work_dir}/input")
     edges = spark.read.parquet(f"{work_dir}/input")
     current = edges
-    for n in range(max_rounds):
+    for n in itertools.count():
         path = f"{work_dir}/round={n}"
         _small_star(_large_star(current)).write.parquet(path)
         current = spark.read.parquet(path)
         if _is_star_forest(current):
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node")))
     labelled = current.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     return nodes.distinct().join(labelled, "node", "left").select(
