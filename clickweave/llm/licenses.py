@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 SHINGLE = 5
 MAX_TEMPLATE_BYTES = 16 << 20
 MISS = 1e-6
+SEARCHED_TOGETHER = 50_000  # words
 
 # Notices as projects write them, by SPDX identifier.
 NOTICES = (
@@ -40,37 +41,38 @@ NOTICES = (
 )
 
 
-def tokens(text: str | None) -> list[bytes]:
-    """Words in lower case (A-Z) without punctuation at their ends; null and empty texts have none."""
-    stripped = (w.strip(b".,;:()\"'") for w in (text or "").encode().lower().split())
-    return [w for w in stripped if w]
-
-
-def _mix(hashes: np.ndarray, salt: int) -> np.ndarray:
-    mixed = (hashes ^ np.uint64(salt)) * np.uint64(0x9E3779B97F4A7C15)
-    return mixed ^ mixed >> np.uint64(29)
-
-
 class WordHashes:
-    """64-bit word hashes, remembered because words recur; the memory is emptied when full."""
+    """64-bit hashes of a text's words in lower case (A-Z), without punctuation at their ends. Words
+    recur, so their hashes are remembered; the memory is emptied when full."""
 
     def __init__(self, size: int = 400_000) -> None:
         self.size, self.known = size, {}
 
-    def __call__(self, words: list[bytes]) -> np.ndarray:
+    def __call__(self, text: str | None) -> np.ndarray:
+        words = (text or "").encode().lower().split()
         if len(self.known) > self.size:
             self.known.clear()
-        for word in set(words) - self.known.keys():
-            self.known[word] = xxhash.xxh64_intdigest(word)
-        return np.fromiter(map(self.known.__getitem__, words), dtype=np.uint64, count=len(words))
-
-
-def shingle_hashes(words: np.ndarray) -> np.ndarray:
-    """A hash for each run of ``SHINGLE`` word hashes."""
-    out = np.zeros(max(0, len(words) - SHINGLE + 1), dtype=np.uint64)
+        for word in set(words).difference(self.known):
+            bare = word.strip(b".,;:()\"'")
+            self.known[word] = xxhash.xxh64_intdigest(bare) | 1 if bare else 0
+        hashes = np.fromiter(map(self.known.__getitem__, words), dtype=np.uint64, count=len(words))
+        return hashes[hashes != 0]
+
+
+def shingle_hashes(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each run of ``SHINGLE`` words of each text, one after the other, and the number of
+    runs of each text."""
+    words = np.concatenate([*texts, np.zeros(SHINGLE - 1, dtype=np.uint64)])
+    hashes = np.zeros(len(words) - SHINGLE + 1, dtype=np.uint64)
     for n in range(SHINGLE):
-        out = _mix(out ^ words[n:n + len(out)], 2 * n + 1)
-    return out
+        hashes = (hashes ^ words[n:n + len(hashes)]) * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(29)
+    sizes = np.array([len(t) for t in texts], dtype=np.int64)
+    ends = np.cumsum(sizes)
+    whole = np.ones(len(hashes), dtype=bool)
+    for n in range(1, SHINGLE):  # the last runs of a text reach into the next one
+        whole[(ends - n)[sizes >= n]] = False
+    return hashes[whole], np.maximum(sizes - SHINGLE + 1, 0)
 
 
 @dataclass(frozen=True)
@@ -78,16 +80,14 @@ class TemplateClass:
     """Templates of similar length with the step and the band tables that find them."""
 
     step: int
-    salts: tuple[int, ...]
-    bands: tuple[dict[int, tuple[int, ...]], ...]
-    firsts: np.ndarray
+    bands: tuple[tuple[np.uint64, dict[int, tuple[int, ...]]], ...]  # a multiplier and its smallest products
 
 
 def template_classes(templates: list[tuple[str, str]], containment: float) -> tuple[list[TemplateClass], list[frozenset[int]]]:
     """Group templates by length. With windows of two steps, one of at most a step stands whole in
     some window, and shares at least ``low`` of the union of shingles with it."""
-    hasher = WordHashes()
-    sets = [frozenset(shingle_hashes(hasher(tokens(text))).tolist()) for _, text in templates]
+    hasher, rng = WordHashes(), np.random.default_rng(11)
+    sets = [frozenset(shingle_hashes([hasher(text)])[0].tolist()) for _, text in templates]
     groups: dict[int, list[int]] = defaultdict(list)
     for n, shingles in enumerate(sets):
         if not shingles:
@@ -97,41 +97,67 @@ def template_classes(templates: list[tuple[str, str]], containment: float) -> tu
     for step, members in sorted(groups.items()):
         least = min(len(sets[n]) for n in members)
         low = containment * least / (2 * step + least * (1 - containment))
-        salts = tuple(range(1, 2 * math.ceil(math.log(MISS) / math.log(1 - low)), 2))
         bands = []
-        for salt in salts:
+        for _ in range(math.ceil(math.log(MISS) / math.log(1 - low))):
+            factor = np.uint64(int(rng.integers(1 << 62)) * 2 + 1)
             table: dict[int, tuple[int, ...]] = {}
             for n in members:
-                key = int(_mix(np.array(list(sets[n]), dtype=np.uint64), salt).min())
+                key = int((np.array(list(sets[n]), dtype=np.uint64) * factor).min())
                 table[key] = (*table.get(key, ()), n)
-            bands.append(table)
-        firsts = [np.array(sorted(table), dtype=np.uint64) for table in bands]
-        classes.append(TemplateClass(step, salts, tuple(bands), firsts))
+            bands.append((factor, table))
+        classes.append(TemplateClass(step, tuple(bands)))
     return classes, sets
 
 
-def find(words: np.ndarray, classes: list[TemplateClass], sets: list[frozenset[int]], containment: float) -> dict[int, tuple[float, int]]:
-    """Templates found in a text, each with its best containment and the first window's first word."""
-    shingles = shingle_hashes(words)
-    found: dict[int, tuple[float, int]] = {}
+def find(
+    texts: list[np.ndarray], classes: list[TemplateClass], sets: list[frozenset[int]], containment: float
+) -> dict[tuple[int, int], tuple[float, int]]:
+    """For each text and template found in it, the best containment and that window's first word.
+
+    The texts are searched together, as arrays; windows end where their text does.
+    """
+    shingles, sizes = shingle_hashes(texts)
+    found: dict[tuple[int, int], tuple[float, int]] = {}
     if not len(shingles):
         return found
+    ends = np.cumsum(sizes)
     for c in classes:
-        starts = np.arange(0, len(shingles), c.step)
+        steps = -(-sizes // c.step)
+        text = np.repeat(np.arange(len(texts)), steps)
+        place = (np.arange(len(text)) - np.repeat(np.cumsum(steps) - steps, steps)) * c.step
+        starts = place + (ends - sizes)[text]
+        alone = np.append(text[1:] != text[:-1], True)
         candidates = set()
-        for salt, table, keys in zip(c.salts, c.bands, c.firsts):
-            least = np.minimum.reduceat(_mix(shingles, salt), starts)
-            least = np.minimum(least, np.append(least[1:], least[-1]))  # a window is two steps
-            for n in np.flatnonzero(np.isin(least, keys)).tolist():
-                candidates.update((n, t) for t in table[int(least[n])])
+        for factor, table in c.bands:
+            least = shingles * factor
+            if c.step > 1:
+                least = np.minimum.reduceat(least, starts)
+            for key, members in table.items():
+                hits = np.flatnonzero(least == np.uint64(key))
+                # A window is a step and the one after it in the same text.
+                before = hits[hits > 0] - 1
+                for n in (*hits.tolist(), *before[~alone[before]].tolist()):
+                    candidates.update((n, t) for t in members)
         for n, t in sorted(candidates):
-            window = shingles[n * c.step:(n + 2) * c.step].tolist()
-            share = len(sets[t].intersection(window)) / len(sets[t])
-            if share >= containment and share > found.get(t, (0.0, 0))[0]:
-                found[t] = (share, n * c.step)
+            window = shingles[starts[n]:min(starts[n] + 2 * c.step, ends[text[n]])].tolist()
+            share, key = len(sets[t].intersection(window)) / len(sets[t]), (int(text[n]), t)
+            if share >= containment and share > found.get(key, (0.0, 0))[0]:
+                found[key] = (share, int(place[n]))
     return found
 
 
+def _together(sizes: list[int]) -> Iterator[slice]:
+    """Cut a batch into runs of texts that fill the processor's cache but not much more."""
+    start, held = 0, 0
+    for n, size in enumerate(sizes):
+        held += size
+        if held >= SEARCHED_TOGETHER:
+            yield slice(start, n + 1)
+            start, held = n + 1, 0
+    if start < len(sizes):
+        yield slice(start, len(sizes))
+
+
 def scan(docs: DataFrame, templates: list[tuple[str, str]] = list(NOTICES), containment: float = 0.8) -> DataFrame:
     """One row for each document and licence found in it: ``doc_id``, ``license``, ``notices`` (its
     templates found), ``containment`` (the best) and ``first_word`` (where that window starts).
@@ -145,14 +171,14 @@ def scan(docs: DataFrame, templates: list[tuple[str, str]] = list(NOTICES), cont
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = WordHashes()
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                by_license: dict[str, list[tuple[float, int]]] = defaultdict(list)
-                for t, hit in find(hasher(tokens(text)), classes, sets, containment).items():
-                    by_license[templates[t][0]].append(hit)
-                for name, hits in by_license.items():
+            words, ids, rows = [hasher(text) for text in batch["text"]], batch["doc_id"].tolist(), []
+            for part in _together([len(w) for w in words]):
+                by_license: dict[tuple[int, str], list[tuple[float, int]]] = defaultdict(list)
+                for (n, t), hit in find(words[part], classes, sets, containment).items():
+                    by_license[n, templates[t][0]].append(hit)
+                for (n, name), hits in by_license.items():
                     share, at = max(hits, key=lambda h: (h[0], -h[1]))
-                    rows.append((doc_id, name, len(hits), share, at))
+                    rows.append((ids[part.start + n], name, len(hits), share, at))
             yield pd.DataFrame(rows, columns=["doc_id", "license", "notices", "containment", "first_word"])
 
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, license string, notices int, containment double, first_word long")

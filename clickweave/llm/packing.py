@@ -12,64 +12,36 @@ wastes at most about one sequence, so the result is as tight as packing everythi
 
 from __future__ import annotations
 
-import os
+import base64
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 # How the byte-level vocabulary splits text before merging: contractions, then runs of letters,
 # digits or other signs with one leading space, then white space.
-SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-REMEMBERED = 200_000
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL = "<|endoftext|>"
 BLOCK_DOCS = 8192
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-class TokenCoder:
-    """Texts to token ids as little-endian unsigned 32-bit numbers.
-
-    Merges never cross the pieces of ``SPLIT``, so pieces are encoded once and remembered; the
-    memory is emptied when full. Texts that spell out a special token are encoded whole.
-    """
-
-    def __init__(self, path: str) -> None:
-        self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
-
-    def encode(self, text: str) -> bytes:
-        if any(s in text for s in self.special):
-            return self._encode([text])[0]
-        pieces = SPLIT.findall(text)
-        new = list(set(pieces) - self.known.keys())
-        if new:
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-                new = list(set(pieces))
-            self.known.update(zip(new, self._encode(new)))
-        return b"".join(map(self.known.__getitem__, pieces))
-
-
 @lru_cache(maxsize=1)
-def coder(path: str) -> TokenCoder:
-    """The worker's coder. Parallel work is Spark's, so the tokenizer runs on one thread."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return TokenCoder(path)
+def coder(ranks: str) -> tiktoken.Encoding:
+    """The worker's tokenizer, from a file of base64 tokens and their ranks. The special token that
+    closes such a vocabulary is recognised where a text spells it out."""
+    with open(ranks, "rb") as file:
+        merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    return tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={SPECIAL: len(merges)})
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: int = 2, with_ids: bool = False) -> DataFrame:
-    """Cut every document into pieces of at most ``length`` tokens.
+def token_pieces(docs: DataFrame, ranks: str, length: int = 1024, end_id: int = 2, with_ids: bool = False) -> DataFrame:
+    """Cut every document into pieces of at most ``length`` tokens of the vocabulary in ``ranks``.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (tokens of the document before it), ``length``
     and ``ids_crc32``; with ``with_ids`` also the token ``ids`` as binary. A null text is empty and
@@ -78,11 +50,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: in
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = coder(tokenizer).encode
+        encode = coder(ranks).encode_to_numpy
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encode(text or "") + end
+                ids = encode(text or "", allowed_special="all").astype("<u4").tobytes() + end
                 total = len(ids) // 4
                 first = total % length or length
                 for n, stop in enumerate(range(first, total + 1, length)):

@@ -78,7 +78,7 @@ class PieceCoder:
         segments = SEGMENT.findall(SPACE + text.replace(" ", SPACE))
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        for segment in set(segments) - self.known.keys():
+        for segment in set(segments).difference(self.known):
             self.known[segment] = self.search(segment)
         return list(chain.from_iterable(map(self.known.__getitem__, segments)))
 

@@ -97,8 +97,8 @@ def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1024 tokens."""
     docs = read_table(spark, base_dir, "documents")
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.pack(packing.token_pieces(docs, tokenizer), packing.blocks_for(docs))
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return packing.pack(packing.token_pieces(docs, ranks), packing.blocks_for(docs))
 
 
 def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -42,8 +42,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Pack the documents into token sequences; ``ids`` holds each piece's tokens."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.pack(packing.token_pieces(docs, tokenizer, with_ids=True), packing.blocks_for(docs))
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return packing.pack(packing.token_pieces(docs, ranks, with_ids=True), packing.blocks_for(docs))
 
 
 STAGES = [

@@ -16,7 +16,7 @@ def documents(seed: int = 3) -> list[tuple]:
     three columns only have names that an operator might want to use itself."""
     rng = random.Random(seed)
     shared = [sentence(rng, 14) for _ in range(3)]
-    texts: list[str | None] = [None, "", " \t\n", "one", "x\x1cy\xa0z", "A b a B\u2028c", "\n\n", "É é 🙂 #"]
+    texts: list[str | None] = [None, "", " \t\n", "one", "x\x1cy\xa0z", "A b a B\u2028c", "\n\n", "É é 🙂 #", "a<|endoftext|> b"]
     for n in range(60):
         lines = [sentence(rng, rng.randint(3, 25)) for _ in range(rng.randint(1, 8))]
         if n % 4 == 0:

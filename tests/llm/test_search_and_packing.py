@@ -17,6 +17,7 @@ from clickweave.llm.queries import URL_RULES
 from tests.llm.rows import SCHEMA, documents
 
 BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
@@ -101,7 +102,7 @@ def test_pieces_equal_a_unigram_encoder_and_decode_to_the_text(spark, docs):
 
 def test_packing_keeps_every_token_once_within_all_capacities(spark, docs):
     tokenizer = Tokenizer.from_file(BPE)
-    cut = packing.token_pieces(docs, BPE, length=64, with_ids=True)
+    cut = packing.token_pieces(docs, RANKS, length=64, with_ids=True)
     packed = packing.pack(cut, blocks=2, length=64, max_docs=3).collect()
     texts = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
     for doc_id, text in texts.items():
@@ -118,7 +119,7 @@ def test_packing_keeps_every_token_once_within_all_capacities(spark, docs):
         parts.sort()
         assert len(parts) <= 3 and sum(n for _, n in parts) <= 64
         assert [at for at, _ in parts] == [sum(n for _, n in parts[:i]) for i in range(len(parts))]
-    assert packing.pack(packing.token_pieces(docs.limit(0), BPE), 1).count() == 0
+    assert packing.pack(packing.token_pieces(docs.limit(0), RANKS), 1).count() == 0
 
 
 def test_best_fit_respects_each_capacity_and_wastes_little():
