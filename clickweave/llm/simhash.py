@@ -8,7 +8,8 @@ bits of exactly one codeword, and two words at distance two have a common neighb
 codewords of a word's neighbours (one or six of them) include a shared one. A key is a pair of
 segments with a codeword index in each; fingerprints that share a key are compared bit by bit.
 
-Equal fingerprints are one node from the start, so exact copies never form pairs.
+Equal fingerprints are one node from the start, so exact copies never form pairs. Near copies are
+first linked to one fingerprint per key; only what those stars leave apart is compared pair by pair.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickweave.operators.graph import connected_components
@@ -106,24 +107,50 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, fingerprint long")
 
 
-def links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
-    """Pairs ``src < dst`` of different fingerprints at most ``max_bits`` (up to 4) bits apart.
-
-    ``prints`` holds distinct values in ``fingerprint``.
-    """
+def _keyed(prints: DataFrame) -> DataFrame:
+    """``key``, ``value`` and ``label`` for every blocking key of each labelled fingerprint."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 4096):
-                values = batch["fingerprint"].to_numpy()[at:at + 4096]
+                part = batch.iloc[at:at + 4096]
+                values = part["fingerprint"].to_numpy()
                 rows, found = keys(values.view(np.uint64))
-                yield pd.DataFrame({"key": found.astype(np.int32), "value": values[rows]})
+                yield pd.DataFrame({"key": found.astype(np.int32), "value": values[rows], "label": part["label"].to_numpy()[rows]})
+
+    return prints.select("fingerprint", "label").mapInPandas(run, "key int, value long, label long")
+
 
-    keyed = prints.select("fingerprint").mapInPandas(run, "key int, value long")
-    a, b = keyed.withColumnRenamed("value", "src"), keyed.withColumnRenamed("value", "dst")
-    near = F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_bits
-    met = a.alias("a").join(b.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("src") < F.col("dst")) & near)
-    return met.select("src", "dst").distinct()
+def _near(a: str, b: str, max_bits: int) -> Column:
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= max_bits
+
+
+def star_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
+    """Links ``src, dst`` from fingerprints to the smallest one under each shared key.
+
+    At most one link per key, so a dense group of near copies is joined up without its pairs.
+    """
+    leader = F.min("value").over(Window.partitionBy("key"))
+    led = _keyed(prints).select(F.col("value").alias("src"), leader.alias("dst"))
+    return led.where((F.col("src") != F.col("dst")) & _near("src", "dst", max_bits)).distinct()
+
+
+def links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
+    """Pairs ``src, dst`` of labels that hold fingerprints at most ``max_bits`` (up to 4) bits apart.
+
+    ``prints`` has distinct values in ``fingerprint``, each with a ``label``. Fingerprints under one
+    label are known to belong together and form no pairs.
+    """
+    a, b = _keyed(prints).alias("a"), _keyed(prints).alias("b")
+    apart = (F.col("a.value") < F.col("b.value")) & (F.col("a.label") != F.col("b.label"))
+    met = a.join(b, (F.col("a.key") == F.col("b.key")) & apart & _near("a.value", "b.value", max_bits))
+    return met.select(F.col("a.label").alias("src"), F.col("b.label").alias("dst")).distinct()
+
+
+def _relabel(prints: DataFrame, groups: DataFrame) -> DataFrame:
+    """Replace labels by the component that ``groups`` gives them, if any."""
+    joined = prints.join(groups, prints["label"] == groups["node"], "left")
+    return joined.withColumn("label", F.coalesce("component", "label")).select(*prints.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
@@ -136,13 +163,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle: int = 4, max_
     fingerprints(docs, shingle).write.parquet(f"{work}/documents")
     documents = spark.read.parquet(f"{work}/documents")
     documents.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")).write.parquet(f"{work}/distinct")
-    distinct = spark.read.parquet(f"{work}/distinct")
-    groups = connected_components(spark, links(distinct, max_bits), f"{work}/components")
-    member = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
-        "fingerprint", "first_doc", F.coalesce("component", "fingerprint").alias("component")
-    )
-    smallest = member.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    labels = member.join(smallest, "component").select("fingerprint", "component_id")
+    distinct = spark.read.parquet(f"{work}/distinct").withColumn("label", F.col("fingerprint"))
+    joined = _relabel(distinct, connected_components(spark, star_links(distinct, max_bits), f"{work}/stars"))
+    joined.write.parquet(f"{work}/joined")
+    joined = spark.read.parquet(f"{work}/joined")
+    member = _relabel(joined, connected_components(spark, links(joined, max_bits), f"{work}/components"))
+    smallest = member.groupBy("label").agg(F.min("first_doc").alias("component_id"))
+    labels = member.join(smallest, "label").select("fingerprint", "component_id")
     return documents.join(labels, "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )

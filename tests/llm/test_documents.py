@@ -138,7 +138,7 @@ def test_every_pair_within_four_bits_shares_a_key(spark):
             b ^= 1 << bit
         values += [a, b]
     signed = [v - (v >> 63 << 64) for v in values]
-    found = {frozenset(r) for r in simhash.links(spark.createDataFrame([(v,) for v in signed], "fingerprint long")).collect()}
+    found = {frozenset(r) for r in simhash.links(spark.createDataFrame([(v, v) for v in signed], "fingerprint long, label long")).collect()}
     close = {frozenset((signed[i], signed[i + 1])) for i in range(0, 800, 2) if (values[i] ^ values[i + 1]).bit_count() <= 4}
     assert found == close
 
