@@ -100,6 +100,20 @@ def session_links(clicks: DataFrame, max_degree: int = 1000) -> tuple[DataFrame,
     return pairs.select("session_a", "session_b", "attribute", "value"), capped
 
 
+def shared_attribute_sessions(clicks: DataFrame) -> DataFrame:
+    """Every session behind each device, address or GUID that at least two sessions hold.
+
+    One row per value and session, so a value shared by many sessions costs as many rows, not
+    their pairs; two sessions are linked when they appear under the same value.
+    """
+    held = clicks.where(F.col("session_id").isNotNull()).select("session_id", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("attribute"), value.alias("value"))
+        for name, value in (("device", F.col("device_id")), ("ip", non_empty("ip")), ("guid", non_empty("guid")))
+    ]))).where(F.col("value").isNotNull()).distinct()
+    counts = held.groupBy("attribute", "value").agg(F.count(F.lit(1)).alias("sessions")).where(F.col("sessions") > 1)
+    return held.join(counts, ["attribute", "value"]).select("attribute", "value", "session_id", "sessions")
+
+
 def similar_devices(devices: DataFrame, min_shared: int = 4,
                     fields: Sequence[str] = SIMILARITY_FIELDS) -> DataFrame:
     """Pairs of distinct devices agreeing (non-null and equal) on at least ``min_shared``

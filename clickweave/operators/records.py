@@ -18,8 +18,13 @@ def is_json_object(c: str | Column) -> Column:
     and arrays are all false. Never null.
     """
     text = col_of(c)
+    # The parser ignores what follows a complete value. Inside an array and inside an object,
+    # trailing text is an error in at least one of the two.
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull() & F.try_parse_json(
+        F.concat(F.lit('{"v":'), text, F.lit("}"))
+    ).isNotNull()
     # Text that parses as JSON is an object exactly when it opens with a brace.
-    return F.coalesce(F.try_parse_json(text).isNotNull() & text.rlike(r"^\s*\{"), F.lit(False))
+    return F.coalesce(text.rlike(r"^\s*\{") & whole, F.lit(False))
 
 
 def distinct_records(records: DataFrame) -> DataFrame:

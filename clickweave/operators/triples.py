@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.functions import utc_hour
+from clickweave.operators.records import is_json_object
 
 TYPE = "dgraph.type"
 
@@ -83,7 +84,7 @@ def parse_documents(docs: DataFrame, body: str = "body") -> DataFrame:
             "_type": _literal(F.col("_doc"), "$.type"),
         }
     )
-    is_object = F.col("_doc").isNotNull() & F.col(body).rlike(r"^\s*\{")
+    is_object = F.col("_doc").isNotNull() & is_json_object(body)
     reason = (
         F.when(~is_object, F.lit(NOT_OBJECT))
         .when(F.col("_id").isNull(), F.lit(MISSING.format("id")))
@@ -189,7 +190,6 @@ def repair_json(df: DataFrame, column: str) -> DataFrame:
     quote, then every literal ``\\n`` removed, and the result is an object) or 'rejected'
     (``json_text`` null). A valid value holding an escaped quote is never touched.
     """
-    from clickweave.operators.records import is_json_object
 
     raw = F.col(column)
     fixed = F.replace(F.replace(raw, F.lit('\\"'), F.lit('"')), F.lit("\\n"), F.lit(""))

@@ -51,3 +51,8 @@ def similar_devices(spark: SparkSession, base_dir: str, min_shared: int = 4) ->
 def linked_session_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sessions grouped by shared devices and addresses, directly or indirectly."""
     return ops.linked_session_groups(spark, with_device_id(clicks(spark, base_dir, SESSION_INPUT)))
+
+
+def shared_attribute_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All sessions behind every device, address or GUID that several sessions share."""
+    return ops.shared_attribute_sessions(with_device_id(clicks(spark, base_dir, SESSION_INPUT)))

@@ -33,7 +33,7 @@ def resolve_clicks(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     out_dir = out_dir or new_work_dir(spark, "resolve")
     resolved = resolved_clicks(spark, base_dir)
     resolved.write.partitionBy("reason").parquet(f"{out_dir}/all")
-    stored = spark.read.parquet(f"{out_dir}/all")
+    stored = spark.read.schema(resolved.schema).parquet(f"{out_dir}/all")
     ops.cluster_timeline(ops.customer_timeline(stored)).write.parquet(f"{out_dir}/customer_events")
     stored.where(F.col("reason").isNotNull()).write.parquet(f"{out_dir}/unresolved")
     return stored.select("event_id", "guid", "customer_id", "reason")
@@ -81,7 +81,9 @@ def reprocess_unresolved(spark: SparkSession, base_dir: str, out_dir: str | None
     ones that now resolve to the customer event store and rewrite the unresolved table."""
     out_dir = out_dir or new_work_dir(spark, "reprocess")
     refreshed = refresh_identity(spark, base_dir, f"{out_dir}/identity")
-    before = resolved_clicks(spark, base_dir).where(F.col("reason").isin(ops.UNMAPPED, ops.INVALID))
+    unresolved = resolved_clicks(spark, base_dir).where(F.col("reason").isNotNull())
+    retry = F.col("reason").isin(ops.UNMAPPED, ops.INVALID)
+    before = unresolved.where(retry)
     again = ops.resolve(
         before.select("event_id", "guid", "event_ts", "session_id", "click_name",
                       F.col("reason").alias("old_reason")),
@@ -91,7 +93,8 @@ def reprocess_unresolved(spark: SparkSession, base_dir: str, out_dir: str | None
     again.write.parquet(f"{out_dir}/reprocessed")
     stored = spark.read.parquet(f"{out_dir}/reprocessed")
     ops.customer_timeline(stored).write.parquet(f"{out_dir}/customer_events_added")
-    stored.where(F.col("reason").isNotNull()).write.parquet(f"{out_dir}/unresolved")
+    still = stored.where(F.col("reason").isNotNull()).drop("old_reason")
+    still.unionByName(unresolved.where(~retry).select(*still.columns)).write.parquet(f"{out_dir}/unresolved")
     return stored.select("event_id", "guid", "old_reason", "customer_id", "reason")
 
 
@@ -120,13 +123,14 @@ def mask_ips(spark: SparkSession, base_dir: str, out_dir: str | None = None) ->
     out_dir = out_dir or new_work_dir(spark, "masked_clicks")
     masked = privacy.mask_ips(read_table(spark, base_dir, "click_log"))
     masked.write.partitionBy("partition_date").parquet(out_dir)
-    return spark.read.parquet(out_dir).select("event_id", "load_ts", "ip_masked")
+    return spark.read.schema(masked.schema).parquet(out_dir).select("event_id", "load_ts", "ip_masked")
 
 
 def erase_subjects(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Remove the rows of customers who asked to be erased from the click table, the
-    identity maps and the message topic, writing each as a new snapshot, and record which
-    requests were applied."""
+    identity maps, the message topic and the wide-column store, writing each as a new snapshot,
+    and record which requests were applied. A message goes when its key or the customer id inside
+    it is erased; a stored row when its key is an erased GUID or, in the history, customer."""
     out_dir = out_dir or new_work_dir(spark, "erasure")
     requests = read_table(spark, base_dir, "erasure_requests")
     identity = read_table(spark, base_dir, "guid_customers")
@@ -138,8 +142,15 @@ def erase_subjects(spark: SparkSession, base_dir: str, out_dir: str | None = Non
         f"{out_dir}/guid_customers")
     privacy.erase_subjects(updates, requests, guids, "guid", "customer_id").write.parquet(
         f"{out_dir}/guid_customer_updates")
-    privacy.erase_subjects(read_table(spark, base_dir, "event_messages"), requests, guids,
-                           "msg_key", None).write.parquet(f"{out_dir}/event_messages")
+    held = lambda path: F.get_json_object("msg_value", path)
+    messages = read_table(spark, base_dir, "event_messages").withColumn(
+        "_customer", F.coalesce(held("$.data.eventData.user.userId"), held("$.user_id")))
+    privacy.erase_subjects(messages, requests, guids, "msg_key", "_customer").drop("_customer").write.parquet(
+        f"{out_dir}/event_messages")
+    cells = read_table(spark, base_dir, "store_cells").withColumn(
+        "_customer", F.when(F.col("table_name") == "click_history", F.col("row_key")))
+    privacy.erase_subjects(cells, requests, guids, "row_key", "_customer").drop("_customer").write.parquet(
+        f"{out_dir}/store_cells")
     requests.withColumn("applied_at", F.current_timestamp()).write.parquet(f"{out_dir}/applied")
     return spark.read.parquet(f"{out_dir}/click_log").select("event_id", "load_ts", "guid", "user_id")
 
@@ -149,5 +160,5 @@ def parse_click_messages(spark: SparkSession, base_dir: str, out_dir: str | None
     out_dir = out_dir or new_work_dir(spark, "parsed_messages")
     parsed = parse_messages(distinct_records(read_table(spark, base_dir, "event_messages")))
     parsed.write.partitionBy("reason").parquet(out_dir)
-    stored = spark.read.parquet(out_dir)
+    stored = spark.read.schema(parsed.schema).parquet(out_dir)
     return stored.where(F.col("reason").isNull()).select(*CLICK_COLUMNS)

@@ -21,7 +21,9 @@ from clickweave.sources import (
     read_table,
     row_json,
     scan_partition,
+    table_path,
 )
+from clickweave.sources.records import RECORD_SCHEMA
 from clickweave.streaming.ingest import (
     read_field_state,
     read_raw_state,
@@ -33,9 +35,6 @@ log = logging.getLogger(__name__)
 
 DEFAULT_DAY = dt.date(2026, 3, 15)
 
-# The landed topic is the file event_messages.parquet inside the table folder.
-TOPIC_GLOB = "event_messages.parquet"
-
 # Layout of click rows published to a folder: key, JSON value, and the publication order.
 PUBLISHED_SCHEMA = T.StructType(
     [
@@ -103,15 +102,26 @@ def message_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _topic(spark: SparkSession, base_dir: str):
-    return read_records(spark, "parquet", base_dir, options={"pathGlobFilter": TOPIC_GLOB})
+def topic(spark: SparkSession, base_dir: str, name: str = "event_messages") -> DataFrame:
+    """Subscribe to a landed topic, stored as a folder of files or as a single file.
+
+    A stream can only watch a folder; a single file is found through a name filter on its parent.
+    """
+    path = table_path(base_dir, name)
+    files = spark.read.schema(RECORD_SCHEMA).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
+        return read_records(spark, "parquet", base_dir, options={"pathGlobFilter": f"{name}.parquet"})
+    return read_records(spark, "parquet", path)
 
 
-def ingest_latest_message(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Stream the topic into a table of the last whole message per key and return its state."""
+def ingest_latest_message(
+    spark: SparkSession, base_dir: str, work_dir: str | None = None, records: DataFrame | None = None
+) -> DataFrame:
+    """Stream the topic into a table of the last whole message per key and return its state.
+    ``records`` may be any subscription of ``read_records``, Kafka included."""
     work_dir = work_dir or new_work_dir(spark, "ingest_raw")
     query = stream_ingest_raw(
-        _topic(spark, base_dir),
+        topic(spark, base_dir) if records is None else records,
         f"{work_dir}/state",
         f"{work_dir}/rejects",
         f"{work_dir}/checkpoint",
@@ -121,11 +131,14 @@ def ingest_latest_message(spark: SparkSession, base_dir: str, work_dir: str | No
     return read_raw_state(spark, f"{work_dir}/state")
 
 
-def ingest_field_state(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Stream the topic into per-field cells and return the current value of each field."""
+def ingest_field_state(
+    spark: SparkSession, base_dir: str, work_dir: str | None = None, records: DataFrame | None = None
+) -> DataFrame:
+    """Stream the topic into per-field cells and return the current value of each field.
+    ``records`` may be any subscription of ``read_records``, Kafka included."""
     work_dir = work_dir or new_work_dir(spark, "ingest_fields")
     query = stream_ingest_fields(
-        _topic(spark, base_dir),
+        topic(spark, base_dir) if records is None else records,
         f"{work_dir}/state",
         f"{work_dir}/rejects",
         f"{work_dir}/checkpoint",

@@ -41,6 +41,9 @@ def read_device_state(spark: SparkSession, base_dir: str) -> DataFrame:
     return state.read_mapped(device_cells(spark, base_dir), DEVICE_MAPPING)
 
 
+HASHES = ["primary_hash", "geo_hash", "app_context_hash"]
+
+
 def device_fingerprint_job(
     spark: SparkSession, base_dir: str, target: str | None = None
 ) -> DataFrame:
@@ -60,13 +63,23 @@ def multi_level_hashes(
 ) -> DataFrame:
     """Add primary, geo and app-context hashes to each device row and write a new snapshot
     of the device table with the hashes beside its other columns."""
-    devices = state.read_mapped(device_cells(spark, base_dir), HASH_MAPPING)
-    hashes = fp.multi_level_hashes(devices).select(
-        "row_key", "primary_hash", "geo_hash", "app_context_hash"
-    )
+    cells = device_cells(spark, base_dir)
+    hashes = fp.multi_level_hashes(state.read_mapped(cells, HASH_MAPPING)).select("row_key", *HASHES)
     target = target or new_work_dir(spark, "device_hashes")
-    state.write_back(devices, hashes, "row_key", target)
-    return spark.read.parquet(target).select("row_key", "primary_hash", "geo_hash", "app_context_hash")
+    added = state.to_cells(hashes, "row_key", HASHES, version=int(time.time() * 1000))
+    cells.unionByName(added, allowMissingColumns=True).write.mode("errorifexists").parquet(target)
+    return state.read_mapped(spark.read.parquet(target), HASHES).select("row_key", *HASHES)
+
+
+def load_stored_rows(spark: SparkSession, base_dir: str, table_name: str = "device_state") -> DataFrame:
+    """Every stored row of a table with all its fields, the newest version of each, as one map
+    from ``family:qualifier`` to value."""
+    cells = read_table(spark, base_dir, "store_cells").where(F.col("table_name") == table_name)
+    newest = cells.groupBy("row_key", F.concat("family", F.lit(":"), "qualifier").alias("field")).agg(
+        F.max_by("value", "cell_ts").alias("value")
+    )
+    entries = F.collect_list(F.struct("field", "value"))
+    return newest.groupBy("row_key").agg(F.map_from_entries(entries).alias("fields"))
 
 
 def device_class_summary(
