@@ -13,11 +13,11 @@ well and decodes to the same text, but its library may cut a text into other pie
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from array import array
 from functools import lru_cache
-from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +48,7 @@ class PieceCoder:
         self.automaton.make_automaton()
         self.unknown = min(scores) - UNKNOWN_PENALTY
         self.bytes = [self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
     def search(self, segment: str) -> list[int]:
         """The best pieces of a segment. Of equal sums the one with the longer last piece wins."""
@@ -72,18 +72,18 @@ class PieceCoder:
             at -= length
         return pieces[::-1]
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         if not text:
-            return []
+            return np.empty(0, dtype=np.int32)
         segments = SEGMENT.findall(SPACE + text.replace(" ", SPACE))
         if len(self.known) > REMEMBERED:
             self.known.clear()
         for segment in set(segments).difference(self.known):
-            self.known[segment] = self.search(segment)
-        return list(chain.from_iterable(map(self.known.__getitem__, segments)))
+            self.known[segment] = array("i", self.search(segment)).tobytes()
+        return np.frombuffer(b"".join(map(self.known.__getitem__, segments)), dtype=np.int32)
 
-    def decode(self, ids: Iterable[int]) -> str:
-        return self.model.decode([int(n) for n in ids])
+    def decode(self, ids: np.ndarray) -> str:
+        return self.model.decode(ids.tolist())
 
 
 @lru_cache(maxsize=1)
