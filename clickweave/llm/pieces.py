@@ -13,7 +13,8 @@ well and decodes to the same text, but its library may cut a text into other pie
 from __future__ import annotations
 
 import re
-from array import array
+import sys
+from collections.abc import Callable
 from functools import lru_cache
 
 import ahocorasick
@@ -27,63 +28,96 @@ SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 REMEMBERED = 400_000
 # No piece goes on from other characters to a space, so a text may be cut there.
-SEGMENT = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+SPACED = re.compile(f"{SPACE}+[^{SPACE}]*")
+
+
+def packed(number: int) -> bytes:
+    return number.to_bytes(4, sys.byteorder)
+
+
+class Remembered(dict[str, bytes]):
+    """The pieces of each word asked for so far."""
+
+    def __init__(self, search: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self.search = search
+
+    def __missing__(self, word: str) -> bytes:
+        found = self[word] = self.search(word)
+        return found
 
 
 class PieceCoder:
-    """A piece vocabulary as an automaton. Segments between spaces recur, so each is searched once
+    """A piece vocabulary as an automaton. Words between spaces recur, so each is searched once
     and remembered; the memory is emptied when full."""
 
     def __init__(self, model: str) -> None:
-        self.model = SentencePieceProcessor(model_file=model)
+        vocabulary = SentencePieceProcessor(model_file=model)
         self.automaton = ahocorasick.Automaton()
-        scores = []
-        for n in range(self.model.get_piece_size()):
-            if not (self.model.is_control(n) or self.model.is_unknown(n) or self.model.is_byte(n) or self.model.is_unused(n)):
-                piece, score = self.model.id_to_piece(n), self.model.get_score(n)
-                if SPACE in piece.lstrip(SPACE):
-                    raise ValueError(f"piece {piece!r} crosses a space")
-                self.automaton.add_word(piece, (len(piece), score, n))
+        self.bytes = [packed(vocabulary.piece_to_id(f"<0x{b:02X}>")) for b in range(256)]
+        self.known = Remembered(lambda word: self.search(SPACE + word))
+        spelled, scores = [], []
+        for n in range(vocabulary.get_piece_size()):
+            piece, score = vocabulary.id_to_piece(n), vocabulary.get_score(n)
+            if vocabulary.is_byte(n):
+                spelled.append(bytes([int(piece[3:-1], 16)]))
+            elif vocabulary.is_control(n) or vocabulary.is_unknown(n) or vocabulary.is_unused(n):
+                spelled.append(b"")
+            elif SPACE in piece.lstrip(SPACE):
+                raise ValueError(f"piece {piece!r} crosses a space")
+            else:
+                self.automaton.add_word(piece, (len(piece), score, packed(n)))
+                spelled.append(piece.replace(SPACE, " ").encode())
                 scores.append(score)
         self.automaton.make_automaton()
         self.unknown = min(scores) - UNKNOWN_PENALTY
-        self.bytes = [self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.known: dict[str, bytes] = {}
-
-    def search(self, segment: str) -> list[int]:
-        """The best pieces of a segment. Of equal sums the one with the longer last piece wins."""
-        size, matches = len(segment), self.automaton.iter(segment)
-        best, back = [0.0], [(0, -1)]
-        end, found = next(matches, (size, None))
-        for at in range(size):
-            top, step = best[at] + self.unknown, (1, -1)
-            while end == at:  # every piece that ends here, longest first
-                length, score, piece = found
-                if best[at + 1 - length] + score > top:
-                    top, step = best[at + 1 - length] + score, (length, piece)
-                end, found = next(matches, (size, None))
-            best.append(top)
-            back.append(step)
-        pieces: list[int] = []
-        at = size
-        while at:
-            length, piece = back[at]
-            pieces += [piece] if piece >= 0 else [self.bytes[b] for b in reversed(segment[at - 1].encode())]
-            at -= length
-        return pieces[::-1]
+        # All spellings in a row, with the size and the end of each.
+        self.letters = np.frombuffer(b"".join(spelled), dtype=np.uint8)
+        self.sizes = np.array([len(s) for s in spelled])
+        self.ends = self.sizes.cumsum()
+
+    def search(self, word: str) -> bytes:
+        """The best pieces of a word. Of equal sums the one with the longer last piece wins."""
+        size, at, unknown = len(word), -1, self.unknown
+        # By position of a piece's last character; the last entry, at -1, stands before the word.
+        best = [0.0] * (size + 1)
+        last: list[tuple[int, float, bytes] | None] = [None] * size
+        for end, piece in self.automaton.iter(word):
+            while at < end:  # until a piece ends here, the character stands as bytes
+                at += 1
+                best[at] = best[at - 1] + unknown
+            length, score, _ = piece
+            total = best[end - length] + score
+            if total > best[end]:
+                best[end], last[end] = total, piece
+        found = []
+        at = size - 1
+        while at >= 0:
+            if piece := last[at]:
+                found.append(piece[2])
+                at -= piece[0]
+            else:
+                found += [self.bytes[b] for b in reversed(word[at].encode())]
+                at -= 1
+        return b"".join(reversed(found))
 
     def encode(self, text: str) -> np.ndarray:
         if not text:
             return np.empty(0, dtype=np.int32)
-        segments = SEGMENT.findall(SPACE + text.replace(" ", SPACE))
+        if SPACE in text or "  " in text or text[0] == " ":
+            words = [run[1:] for run in SPACED.findall(SPACE + text.replace(" ", SPACE))]
+        else:
+            words = text.split(" ")
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        for segment in set(segments).difference(self.known):
-            self.known[segment] = array("i", self.search(segment)).tobytes()
-        return np.frombuffer(b"".join(map(self.known.__getitem__, segments)), dtype=np.int32)
+        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype=np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
-        return self.model.decode(ids.tolist())
+        """The spellings of the pieces in a row, without the space that encoding puts in front."""
+        sizes = self.sizes[ids]
+        ends = sizes.cumsum()
+        places = np.arange(sizes.sum()) + np.repeat(self.ends[ids] - ends, sizes)
+        return self.letters[places].tobytes().decode(errors="replace")[1:]
 
 
 @lru_cache(maxsize=1)
