@@ -26,7 +26,8 @@ from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
-REMEMBERED = 400_000
+REMEMBERED = 200_000
+CHUNK = 1 << 16
 # No piece goes on from other characters to a space, so a text may be cut there.
 SPACED = re.compile(f"{SPACE}+[^{SPACE}]*")
 
@@ -114,10 +115,12 @@ class PieceCoder:
 
     def decode(self, ids: np.ndarray) -> str:
         """The spellings of the pieces in a row, without the space that encoding puts in front."""
+        return b"".join(self._letters(ids[n:n + CHUNK]) for n in range(0, len(ids), CHUNK)).decode(errors="replace")[1:]
+
+    def _letters(self, ids: np.ndarray) -> bytes:
         sizes = self.sizes[ids]
         ends = sizes.cumsum()
-        places = np.arange(sizes.sum()) + np.repeat(self.ends[ids] - ends, sizes)
-        return self.letters[places].tobytes().decode(errors="replace")[1:]
+        return self.letters[np.arange(ends[-1]) + np.repeat(self.ends[ids] - ends, sizes)].tobytes()
 
 
 @lru_cache(maxsize=1)
