@@ -25,6 +25,7 @@ from clickweave.sources import (
 )
 from clickweave.sources.records import RECORD_SCHEMA
 from clickweave.streaming.ingest import (
+    compact,
     read_field_state,
     read_raw_state,
     stream_ingest_fields,
@@ -148,6 +149,37 @@ def ingest_field_state(
     return read_field_state(spark, f"{work_dir}/state")
 
 
+def compact_field_state(spark: SparkSession, base_dir: str, work_dir: str | None = None, slices: int = 3) -> DataFrame:
+    """Ingest a long backlog slice by slice and compact the cells in between.
+
+    Slices are ranges of message offsets that together cover the topic. After each slice but the
+    last, the state is written as a snapshot on a new path and the next slice's cells go to a new
+    folder, so a reader folds one snapshot and the cells since, however long the topic is.
+    """
+    work_dir = work_dir or new_work_dir(spark, "compact_fields")
+    offset = F.col("msg_offset")
+    shares = [n / slices for n in range(1, slices)]
+    cuts = read_table(spark, base_dir, "event_messages").agg(F.percentile_approx(offset, shares)).first()[0] or []
+    edges = sorted(set(cuts))
+    place = sum((F.coalesce(offset > edge, F.lit(False)).cast("int") for edge in edges), F.lit(0))
+    snapshot = None
+    for n in range(len(edges) + 1):
+        cells = f"{work_dir}/cells-{n}"
+        query = stream_ingest_fields(
+            topic(spark, base_dir).where(place == n),
+            cells,
+            f"{work_dir}/rejects-{n}",
+            f"{work_dir}/checkpoint-{n}",
+            trigger={"availableNow": True},
+        )
+        query.awaitTermination()
+        state_now = read_field_state(spark, cells, snapshot)
+        if n < len(edges):
+            snapshot = f"{work_dir}/snapshot-{n}"
+            compact(state_now, snapshot)
+    return state_now
+
+
 def publish_click_days(click_log: DataFrame, out_dir: str) -> None:
     """Publish click rows with a GUID as keyed records, one folder per load day, in the
     order they were loaded (load time, then event id)."""

@@ -19,6 +19,7 @@ from clickweave.operators.records import json_to_cells, with_reject_reason
 from clickweave.operators.state import upsert_fields, upsert_raw
 
 RECORD_ID = ("topic_partition", "msg_offset")
+CELL = ("row_key", "family", "qualifier", "value", "seq")
 
 
 def _start(stream: DataFrame, handle, checkpoint: str, trigger: dict, name: str) -> StreamingQuery:
@@ -106,9 +107,14 @@ def stream_ingest_fields(
     )
 
 
-def read_field_state(spark: SparkSession, target: str) -> DataFrame:
-    """The current per-field state: the last non-null value of every (key, field)."""
-    return upsert_fields(spark.read.parquet(target))
+def read_field_state(spark: SparkSession, target: str, snapshot: str | None = None) -> DataFrame:
+    """The current per-field state: the last non-null value of every (key, field).
+
+    With a ``snapshot`` of earlier cells, ``target`` holds only what was ingested since; cells
+    that are in both count once.
+    """
+    cells = spark.read.parquet(target).select(*CELL)
+    return upsert_fields(cells if snapshot is None else cells.unionByName(spark.read.parquet(snapshot)))
 
 
 def compact(state: DataFrame, new_path: str) -> None:
