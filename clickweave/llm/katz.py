@@ -92,11 +92,12 @@ class KatzModel:
         return found.withColumn("log_p", F.coalesce(f"p{n}", backed_off)).drop(f"p{n}", f"w{n}")
 
 
-def train(spark: SparkSession, docs: DataFrame, order: int = 2, min_count: int = 2, store: str | None = None) -> KatzModel:
+def train(spark: SparkSession, docs: DataFrame, order: int = 2, min_count: int = 1, store: str | None = None) -> KatzModel:
     """Count the n-grams of ``docs`` and store their probabilities and backoff weights.
 
-    Longer n-grams seen fewer than ``min_count`` times are not stored and leave their mass to the
-    lower order. Without documents every token is unknown.
+    Every n-gram is stored, those seen once with their discount too. With a larger ``min_count``,
+    longer n-grams seen fewer times are not stored and leave their mass to the lower order. Without
+    documents every token is unknown.
     """
     store = store or new_work_dir(spark, "katz")
     tokens = ngrams(docs, order, ())

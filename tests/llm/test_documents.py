@@ -190,7 +190,7 @@ def test_backoff_probabilities_add_up_to_one(spark, docs):
     vocabulary = model.grams(1).select("g1").unionByName(spark.createDataFrame([(1,)], "g1 long"))
     tokens = katz.ngrams(docs.where("length(text) < 2000"), 3, ())
     contexts = tokens.select("c2", "c3", F.lit(0).alias("unused")).distinct().orderBy("c3").limit(12)
-    last = tokens.select("c2", "c3", "g1", "g2", "g3").distinct()
+    last = katz.ngrams(docs, 3, ()).select("c2", "c3", "g1", "g2", "g3").distinct()
     # Every known word after a few contexts; words that never followed one have no stored n-gram.
     grid = contexts.join(vocabulary).join(last, ["c2", "c3", "g1"], "left")
     pairs = tokens.select("c2", "g1", F.col("g2").alias("seen")).distinct()
@@ -217,6 +217,17 @@ def test_scores_count_tokens_and_beat_unigrams_on_unseen_text(spark, sf0001):
     assert sum(r["score"] for r in got) > sum(r["base_score"] for r in got)
 
 
+def test_word_pairs_seen_once_are_scored_by_their_own_count(spark):
+    texts = ["a b c", "a b d", "a c"]
+    model = katz.train(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    pairs = Counter(p for t in texts for p in zip(["\n", *t.split()], [*t.split(), "\n"]))
+    assert sorted(r["n2"] for r in model.grams(2).collect()) == sorted(pairs.values())
+    seen = spark.createDataFrame([(0, "a c")], "doc_id long, text string")
+    got = {r["g1"]: r["log_p"] for r in model.log_probability(katz.ngrams(seen), 2).select("g1", "log_p").collect()}
+    once = spark.range(1).select(F.xxhash64(F.lit("c"))).first()[0]
+    assert math.isclose(got[once], math.log10(0.5 / 4))  # half of one count, of three after "a" and one spare
+
+
 def test_scoring_takes_empty_tables_and_texts(spark, empty, docs):
     model = katz.train(spark, empty)
     assert katz.score(empty, model).count() == 0
