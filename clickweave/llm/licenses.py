@@ -13,6 +13,7 @@ lost in a long window. Templates are a short list that people maintain; every ta
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,6 +28,8 @@ MAX_TEMPLATE_BYTES = 16 << 20
 MISS = 1e-6
 SEARCHED_TOGETHER = 50_000  # words
 
+EDGES = re.compile(r"^[\W_]+|[\W_]+$")
+
 # Notices as projects write them, by SPDX identifier.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -42,8 +45,9 @@ NOTICES = (
 
 
 class WordHashes:
-    """64-bit hashes of a text's words in lower case (A-Z), without punctuation at their ends. Words
-    recur, so their hashes are remembered; the memory is emptied when full."""
+    """64-bit hashes of a text's words in lower case (A-Z), without signs at their ends. What has no
+    letter or digit, like the marks before commented lines, is no word. Words recur, so their hashes
+    are remembered; the memory is emptied when full."""
 
     def __init__(self, size: int = 400_000) -> None:
         self.size, self.known = size, {}
@@ -53,7 +57,7 @@ class WordHashes:
         if len(self.known) > self.size:
             self.known.clear()
         for word in set(words).difference(self.known):
-            bare = word.strip(b".,;:()\"'")
+            bare = EDGES.sub("", word.decode())
             self.known[word] = xxhash.xxh64_intdigest(bare) | 1 if bare else 0
         hashes = np.fromiter(map(self.known.__getitem__, words), dtype=np.uint64, count=len(words))
         return hashes[hashes != 0]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import pytest
@@ -185,6 +186,16 @@ def test_license_notices_are_found_in_long_texts(spark, rows):
     assert licenses.scan(docs.limit(0)).count() == 0
 
 
+def test_license_notices_are_found_in_commented_code(spark):
+    marks = ("# {}", " * {}", "// {}", "-- {}")
+    texts = [(name, "\n".join(mark.format(line) for line in textwrap.wrap(text, 45, break_on_hyphens=False))) for name, text in licenses.NOTICES for mark in marks]
+    docs = spark.createDataFrame([(n, t) for n, (_, t) in enumerate(texts)], "doc_id long, text string")
+    found = defaultdict(set)
+    for r in licenses.scan(docs).collect():
+        found[r["doc_id"]].add(r["license"])
+    assert [(t, found[n]) for n, (name, t) in enumerate(texts) if found[n] != {name}] == []
+
+
 def test_backoff_probabilities_add_up_to_one(spark, docs):
     model = katz.train(spark, docs.where("doc_id % 3 > 0"), order=3)
     vocabulary = model.grams(1).select("g1").unionByName(spark.createDataFrame([(1,)], "g1 long"))
