@@ -23,6 +23,8 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 
+from clickweave.llm.notices import NOTICES
+
 SHINGLE = 5
 MAX_TEMPLATE_BYTES = 16 << 20
 MISS = 1e-6
@@ -30,19 +32,6 @@ SEARCHED_TOGETHER = 50_000  # words
 
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 
-# Notices as projects write them, by SPDX identifier.
-NOTICES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-)
-
 
 class WordHashes:
     """64-bit hashes of a text's words in lower case (A-Z), without signs at their ends. What has no
@@ -84,7 +73,7 @@ class TemplateClass:
     """Templates of similar length with the step and the band tables that find them."""
 
     step: int
-    bands: tuple[tuple[np.uint64, dict[int, tuple[int, ...]]], ...]  # a multiplier and its smallest products
+    bands: tuple[tuple[np.uint64, np.ndarray, dict[int, tuple[int, ...]]], ...]  # a multiplier, its smallest products, their templates
 
 
 def template_classes(templates: list[tuple[str, str]], containment: float) -> tuple[list[TemplateClass], list[frozenset[int]]]:
@@ -108,7 +97,7 @@ def template_classes(templates: list[tuple[str, str]], containment: float) -> tu
             for n in members:
                 key = int((np.array(list(sets[n]), dtype=np.uint64) * factor).min())
                 table[key] = (*table.get(key, ()), n)
-            bands.append((factor, table))
+            bands.append((factor, np.array(list(table), dtype=np.uint64), table))
         classes.append(TemplateClass(step, tuple(bands)))
     return classes, sets
 
@@ -132,16 +121,18 @@ def find(
         starts = place + (ends - sizes)[text]
         alone = np.append(text[1:] != text[:-1], True)
         candidates = set()
-        for factor, table in c.bands:
+        for factor, keys, table in c.bands:
             least = shingles * factor
             if c.step > 1:
                 least = np.minimum.reduceat(least, starts)
-            for key, members in table.items():
-                hits = np.flatnonzero(least == np.uint64(key))
-                # A window is a step and the one after it in the same text.
-                before = hits[hits > 0] - 1
-                for n in (*hits.tolist(), *before[~alone[before]].tolist()):
-                    candidates.update((n, t) for t in members)
+            marked = np.zeros(1 << 16, dtype=bool)  # most products already differ from all keys in the low bits
+            marked[keys.astype(np.uint16)] = True
+            hits = np.flatnonzero(marked[least.astype(np.uint16)])
+            for n, key in zip(hits.tolist(), least[hits].tolist()):
+                for t in table.get(key, ()):
+                    candidates.add((n, t))
+                    if n and not alone[n - 1]:  # a window is a step and the one after it in the same text
+                        candidates.add((n - 1, t))
         for n, t in sorted(candidates):
             window = shingles[starts[n]:min(starts[n] + 2 * c.step, ends[text[n]])].tolist()
             share, key = len(sets[t].intersection(window)) / len(sets[t]), (int(text[n]), t)

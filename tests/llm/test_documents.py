@@ -196,6 +196,23 @@ def test_license_notices_are_found_in_commented_code(spark):
     assert [(t, found[n]) for n, (name, t) in enumerate(texts) if found[n] != {name}] == []
 
 
+@pytest.mark.parametrize("text, expected", [
+    ("it under the terms of the GNU General Public License as published by\nthe Free Software Foundation; either version 2 of the License, or", "GPL-2.0"),
+    ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+    ("under the terms of the GNU Lesser General Public\nLicense as published by the Free Software Foundation; either\nversion 2.1 of the License, or", "LGPL-2.1"),
+    ("GNU AFFERO GENERAL PUBLIC LICENSE\n   Version 3, 19 November 2007\n\n Copyright", "AGPL-3.0"),
+    ("made available under the terms of the Eclipse Public License v2.0 which", "EPL-2.0"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", "CC-BY-SA-3.0"),
+    ("Text is available under CC BY 4.0.", "CC-BY-4.0"),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+     "provided that the above copyright notice and this permission notice appear in all copies.", "ISC"),
+    ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+])
+def test_common_licenses_are_told_apart_by_version(spark, text, expected):
+    docs = spark.createDataFrame([(1, f"some words before it\n{text}\nand some after it")], "doc_id long, text string")
+    assert [r["license"] for r in licenses.scan(docs).collect()] == [expected]
+
+
 def test_backoff_probabilities_add_up_to_one(spark, docs):
     model = katz.train(spark, docs.where("doc_id % 3 > 0"), order=3)
     vocabulary = model.grams(1).select("g1").unionByName(spark.createDataFrame([(1,)], "g1 long"))
