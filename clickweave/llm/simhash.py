@@ -96,15 +96,15 @@ def keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(out)
 
 
-def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """``doc_id`` and its ``fingerprint`` as a signed 64-bit number."""
+def fingerprints(docs: DataFrame, shingle: int = 4, ids: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The numbers that identify each document and its ``fingerprint`` as a signed 64-bit number."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             prints = np.array([fingerprint(t, shingle) for t in batch["text"]], dtype=np.uint64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": prints.view(np.int64)})
+            yield batch[list(ids)].assign(fingerprint=prints.view(np.int64))
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, fingerprint long")
+    return docs.select(*ids, "text").mapInPandas(run, ", ".join(f"{c} long" for c in (*ids, "fingerprint")))
 
 
 def _keyed(prints: DataFrame) -> DataFrame:
@@ -153,6 +153,16 @@ def _relabel(prints: DataFrame, groups: DataFrame) -> DataFrame:
     return joined.withColumn("label", F.coalesce("component", "label")).select(*prints.columns)
 
 
+def _components(spark: SparkSession, documents: DataFrame, first: Column, max_bits: int, work: str) -> DataFrame:
+    """``fingerprint``, ``first_doc`` (its ``first``) and ``label`` (its component) of each distinct fingerprint."""
+    documents.groupBy("fingerprint").agg(first.alias("first_doc")).write.parquet(f"{work}/distinct")
+    distinct = spark.read.parquet(f"{work}/distinct").withColumn("label", F.col("fingerprint"))
+    joined = _relabel(distinct, connected_components(spark, star_links(distinct, max_bits), f"{work}/stars"))
+    joined.write.parquet(f"{work}/joined")
+    joined = spark.read.parquet(f"{work}/joined")
+    return _relabel(joined, connected_components(spark, links(joined, max_bits), f"{work}/components"))
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hexadecimal digits) and ``component_id`` of every document.
 
@@ -162,14 +172,25 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle: int = 4, max_
     work = new_work_dir(spark, "simhash")
     fingerprints(docs, shingle).write.parquet(f"{work}/documents")
     documents = spark.read.parquet(f"{work}/documents")
-    documents.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")).write.parquet(f"{work}/distinct")
-    distinct = spark.read.parquet(f"{work}/distinct").withColumn("label", F.col("fingerprint"))
-    joined = _relabel(distinct, connected_components(spark, star_links(distinct, max_bits), f"{work}/stars"))
-    joined.write.parquet(f"{work}/joined")
-    joined = spark.read.parquet(f"{work}/joined")
-    member = _relabel(joined, connected_components(spark, links(joined, max_bits), f"{work}/components"))
+    member = _components(spark, documents, F.min("doc_id"), max_bits, work)
     smallest = member.groupBy("label").agg(F.min("first_doc").alias("component_id"))
     labels = member.join(smallest, "label").select("fingerprint", "component_id")
     return documents.join(labels, "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
+    """One whole row of each group of near duplicates: the one with the smallest id.
+
+    Rows without an id come after those with one, and the hash of the text decides between equal
+    ids. Where rows agree in both, one of them is kept.
+    """
+    work = new_work_dir(spark, "simhash")
+    keyed = docs.withColumns({"__no_id": F.col("doc_id").isNull().cast("long"), "__id": F.coalesce("doc_id", F.lit(0)).cast("long"), "__hash": F.xxhash64("text")})
+    key = ("__no_id", "__id", "__hash")
+    fingerprints(keyed, shingle, key).write.parquet(f"{work}/documents")
+    member = _components(spark, spark.read.parquet(f"{work}/documents"), F.min(F.struct(*key)), max_bits, work)
+    first = member.groupBy("label").agg(F.min("first_doc").alias("row")).select("row.*")
+    alike = Window.partitionBy(*key).orderBy(F.xxhash64(*docs.columns))
+    return keyed.join(first, list(key), "left_semi").withColumn("__n", F.row_number().over(alike)).where("__n = 1").select(*docs.columns)

@@ -36,8 +36,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 def near_dedup(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of each near-duplicate group."""
-    groups = simhash.near_duplicates(spark, docs)
-    return docs.join(groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return simhash.drop_near_duplicates(spark, docs)
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -14,7 +16,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from clickweave.llm import neighbours, packing, pieces, urls
 from clickweave.llm.queries import URL_RULES
-from tests.llm.rows import SCHEMA, documents
+from tests.llm.rows import SCHEMA, documents, sentence
 
 BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -139,3 +141,12 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, sf001):
         assert after.columns == docs.columns
         assert 0 < after.count() <= docs.count()
     assert corpus_pipeline.run(spark, sf001).select("doc_id").distinct().count() > 500
+
+
+def test_near_dedup_keeps_one_row_per_group_with_missing_and_repeated_ids(spark, sf001):
+    rng = random.Random(5)
+    a, b, c, d, e = (sentence(rng, 40) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, c), (7, d), (None, e), (9, e), (8, e), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.near_dedup(spark, docs, sf001).collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, a), (None, b), (7, c), (7, d), (8, e), (None, None)])
