@@ -91,7 +91,8 @@ def search(
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` picks the queries among them. The score
     is the Euclidean distance in double precision; ties go to the smaller id. ``share`` is how many
-    stored vectors a query reads per vector in the table, over all trees together. Vectors that are
+    stored vectors a query reads per vector in the table, over all trees together; it reads more where
+    that could hold fewer than ``k`` others, since every tree stores each vector. Vectors that are
     not ``usable``, or whose length is not the commonest of the sample, take no part. Of equal
     vectors only the ``k + 1`` smallest ids are stored, since no other can be among the nearest.
     """
@@ -119,11 +120,12 @@ def search(
     total, largest = int(counts[0].sum()), int(counts.max())
     blocks = largest // BLOCK_VECTORS + 1
     query_blocks = total // 50 // BLOCK_QUERIES + 1
+    wanted = max(int(share * total), trees * (k + 1))  # k others and the query itself, once per tree
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for query_id, vector in zip(batch["vec_id"], batch["embedding"]):
-                found = forest.visit(np.asarray(vector), int(share * total), counts)
+                found = forest.visit(np.asarray(vector), wanted, counts)
                 yield pd.DataFrame(found, columns=["tree", "leaf"]).assign(query_id=query_id, query=[vector] * len(found))
 
     visits = good.where("is_query").select("vec_id", "embedding").mapInPandas(

@@ -57,6 +57,14 @@ def test_vector_search_leaves_out_unusable_vectors_and_ranks_copies_by_id(spark)
     assert neighbours.search(table.limit(0), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("size", [2, 5, 12, 20])
+def test_small_tables_give_every_query_its_full_number_of_neighbours(spark, size):
+    vectors = np.random.default_rng(size).standard_normal((size, 8))
+    table = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = neighbours.search(table, F.lit(True)).groupBy("query_id").count().collect()
+    assert {r["query_id"]: r["count"] for r in got} == dict.fromkeys(range(size), min(10, size - 1))
+
+
 def slow_verdict(url):
     rest = url.split("://", 1)[1] if url and "://" in url else ""
     cut = min([rest.find(c) for c in "/?#" if c in rest], default=len(rest))
