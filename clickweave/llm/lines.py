@@ -3,8 +3,9 @@
 Every batch stores one run: its distinct line hashes, sorted, each with the number of documents
 that hold it and the largest document id among them. When a level has gathered ``FAN_IN`` runs they
 are merged into one run of the next level, so a hash is rewritten only once per level and a reader
-opens few runs. Documents are cleaned by an anti-join of their lines with the merged runs: a line
-found in ``min_docs`` documents or more stays only in the one with the largest id.
+opens few runs. After the last batch, one join of all lines with the merged runs finds those to drop:
+a line found in ``min_docs`` documents or more stays only in the one with the largest id, and which
+that is, no earlier batch can tell.
 
 Only hashes and places are moved for the search; texts meet their list of dropped places in one
 join at the end. Lines are compared without outer white space and with A-Z in lower case, by MD5.
