@@ -31,6 +31,11 @@ def parse_long(c: Column) -> Column:
     return F.when(c.rlike(INTEGER_TEXT), c.try_cast("bigint"))
 
 
+def binary_long(c: Column) -> Column:
+    """Eight bytes, highest first, read as a signed 64-bit integer; null for any other length."""
+    return F.when(F.octet_length(c) == 8, F.conv(F.hex(c), 16, -10).cast("bigint"))
+
+
 def any_prefix(c: Column, prefixes: Sequence[str]) -> Column:
     """True when ``c`` starts with at least one prefix (the empty prefix matches all)."""
     if "" in prefixes:
@@ -65,13 +70,17 @@ def prefix_matches(df: DataFrame, ids: DataFrame, key: str = "row_key") -> DataF
     )
 
 
-def latest_value(cells: DataFrame, ids: DataFrame | None = None, version: str = "cell_ts") -> DataFrame:
+def latest_value(
+    cells: DataFrame, ids: DataFrame | None = None, version: str = "cell_ts", ts_encoding: str = "text"
+) -> DataFrame:
     """The stored latest value and time of each key, matched exactly.
 
     Reads the stored ``latest_value`` and ``latest_timestamp`` cells (newest version of each);
     it does not compute a maximum over the history. A key lacking either cell, or whose time
-    is not an integer, gives no row.
+    is not an integer, gives no row. Times are decimal text, or eight bytes with
+    ``ts_encoding="binary"``.
     """
+    read_time = {"text": parse_long, "binary": binary_long}[ts_encoding]
     wanted = cells.where(
         (F.col("family") == HISTORY_FAMILY)
         & F.col("qualifier").isin(LATEST_VALUE, LATEST_TIMESTAMP)
@@ -87,7 +96,7 @@ def latest_value(cells: DataFrame, ids: DataFrame | None = None, version: str =
         ),
     )
     return latest.select(
-        "row_key", "latest_value", parse_long(F.col("_ts_text")).alias("latest_timestamp")
+        "row_key", "latest_value", read_time(F.col("_ts_text")).alias("latest_timestamp")
     ).where(F.col("latest_value").isNotNull() & F.col("latest_timestamp").isNotNull())
 
 
