@@ -12,6 +12,11 @@ Each module holds one operator over DataFrames of documents, vectors or urls:
 * ``sharding``    balanced shards over fixed virtual slots
 * ``neighbours``  nearest vectors through a forest of random-projection trees
 * ``katz``        backoff n-gram scores of documents
+* ``filter_audit`` what document filters remove in every order they could run in
+* ``minhash``     near-duplicate groups from the overlap of word shingles
+* ``phrases``     phrases whose words occur together more often than apart
+
+``hashing`` holds the n-gram hashes that the last two share.
 
 ``queries`` applies each of them to the landed tables of a folder.
 """

@@ -11,7 +11,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.llm import katz, licenses, lines, neighbours, packing, pieces, quality, sharding, simhash, urls
+from clickweave.llm import (
+    filter_audit,
+    katz,
+    licenses,
+    lines,
+    minhash,
+    neighbours,
+    packing,
+    phrases,
+    pieces,
+    quality,
+    sharding,
+    simhash,
+    urls,
+)
 from clickweave.llm.text import utf8_bytes, utf8_crc32
 from clickweave.sources import new_work_dir, read_table
 
@@ -109,3 +123,18 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return katz.score(docs, model).select(
         "doc_id", held_out, "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def filter_order_effects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each of five filters removes from every source, in all orders they could run in."""
+    return filter_audit.audit(spark, read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
+def overlapping_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group documents that share most of their word shingles."""
+    return minhash.near_duplicates(spark, read_table(spark, base_dir, "documents"))
+
+
+def common_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(phrases.frequent_runs(spark, read_table(spark, base_dir, "documents")))
