@@ -224,12 +224,14 @@ def id_triples(repaired: DataFrame) -> tuple[DataFrame, DataFrame]:
     return triples, rejects
 
 
-# ISO-8601 with seconds (optional fraction) and a 'Z' or numeric offset.
-ISO_WITH_ZONE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
+# ISO-8601 with a 'Z' or numeric offset; seconds, their fraction and the offset's minutes may be missing.
+ISO_WITH_ZONE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
 
 
 def parse_iso_instant(c: Column) -> Column:
-    return F.when(c.rlike(ISO_WITH_ZONE), c.try_cast("timestamp"))
+    """The instant of an ISO-8601 text with a zone; null for anything else."""
+    with_seconds = F.regexp_replace(c, r"^(.{10}T[0-9]{2}:[0-9]{2})(Z|[+-])", "$1:00$2")
+    return F.when(c.rlike(ISO_WITH_ZONE), with_seconds.try_cast("timestamp"))
 
 
 def find_event(triples: DataFrame, ids: DataFrame | None = None) -> DataFrame:

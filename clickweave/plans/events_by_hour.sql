@@ -3,7 +3,7 @@ events AS (SELECT subject FROM triples WHERE predicate = 'dgraph.type' AND objec
 stamps AS (
     SELECT DISTINCT subject,
         CASE WHEN regexp_full_match(object,
-            '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})')
+            '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)')
              THEN TRY_CAST(object AS TIMESTAMPTZ) END AS ts
     FROM triples WHERE predicate = 'timestamp' AND subject IN (SELECT subject FROM events)
 ),

@@ -12,7 +12,7 @@ e AS (
     SELECT *,
         CASE WHEN regexp_full_match(t, '[0-9]{1,18}Z')
                  THEN make_timestamp(TRY_CAST(rtrim(t, 'Z') AS BIGINT) * 1000) AT TIME ZONE 'UTC'
-             WHEN regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})')
+             WHEN regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)')
                  THEN TRY_CAST(t AS TIMESTAMPTZ) END AS ts
     FROM p
 ),

@@ -107,6 +107,17 @@ def unresolved_by_reason(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def unresolved_share_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unresolved events per day and reason, and what each day's refresh of the identity map did to the
+    backlog of all clicks so far."""
+    days = clicks(spark, base_dir, ["guid", "event_ts"]).groupBy(non_empty("guid").alias("guid"), utc_day("event_ts").alias("day"))
+    updates = read_table(spark, base_dir, "guid_customer_updates")
+    periods = ops.mapping_periods(read_table(spark, base_dir, "guid_customers"), updates)
+    return ops.unresolved_trend(
+        days.agg(F.count(F.lit(1)).alias("clicks")), periods, read_table(spark, base_dir, "customer_accounts"), updates
+    )
+
+
 def consent_filter(
     spark: SparkSession, base_dir: str, accepted: Sequence[str] = privacy.DEFAULT_ACCEPTED,
     out_dir: str | None = None,
@@ -121,9 +132,11 @@ def consent_filter(
 def mask_ips(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the click table with addresses masked, in place of the raw one for readers."""
     out_dir = out_dir or new_work_dir(spark, "masked_clicks")
-    masked = privacy.mask_ips(read_table(spark, base_dir, "click_log"))
+    log = read_table(spark, base_dir, "click_log")
+    masked = privacy.mask_ips(log)
     masked.write.partitionBy("partition_date").parquet(out_dir)
-    return spark.read.schema(masked.schema).parquet(out_dir).select("event_id", "load_ts", "ip_masked")
+    columns = ["ip_masked" if c == "ip" else c for c in log.columns]
+    return spark.read.schema(masked.schema).parquet(out_dir).select(*columns)
 
 
 def erase_subjects(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -36,6 +36,9 @@ log = logging.getLogger(__name__)
 
 DEFAULT_DAY = dt.date(2026, 3, 15)
 
+# How much of a landed topic one micro-batch takes in.
+BATCH_BYTES = str(32 << 30)
+
 # Layout of click rows published to a folder: key, JSON value, and the publication order.
 PUBLISHED_SCHEMA = T.StructType(
     [
@@ -107,12 +110,14 @@ def topic(spark: SparkSession, base_dir: str, name: str = "event_messages") -> D
     """Subscribe to a landed topic, stored as a folder of files or as a single file.
 
     A stream can only watch a folder; a single file is found through a name filter on its parent.
+    A long backlog is read in several batches of about ``BATCH_BYTES``.
     """
+    size = {"maxBytesPerTrigger": BATCH_BYTES}
     path = table_path(base_dir, name)
     files = spark.read.schema(RECORD_SCHEMA).parquet(path).inputFiles()
     if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
-        return read_records(spark, "parquet", base_dir, options={"pathGlobFilter": f"{name}.parquet"})
-    return read_records(spark, "parquet", path)
+        return read_records(spark, "parquet", base_dir, options={"pathGlobFilter": f"{name}.parquet", **size})
+    return read_records(spark, "parquet", path, options=size)
 
 
 def ingest_latest_message(

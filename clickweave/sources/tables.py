@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "event_messages",
+    "web_messages",
     "click_log",
     "store_cells",
     "event_files",

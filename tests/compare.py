@@ -13,6 +13,7 @@ from clickweave.sources import table_path
 
 PROJECT_TABLES = (
     "event_messages",
+    "web_messages",
     "click_log",
     "store_cells",
     "event_files",
