@@ -18,7 +18,7 @@ U64 = np.uint64
 BYTE_BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)  # one for each of two independent hashes
 WORD_BASE = 0xD6E8FEB86659FD93
 WHITE_SPACE = b" \t\n\x0b\f\r"
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 
 
 def mix(codes: np.ndarray) -> np.ndarray:
@@ -74,7 +74,7 @@ def split_words(texts: list[bytes], breaks: bytes = b"\n") -> Words:
 
 
 def word_codes(words: Words, base: int = BYTE_BASES[0]) -> np.ndarray:
-    """A 64-bit hash of every word, taking about a megabyte of text at a time."""
+    """A 64-bit hash of every word, taking a quarter of a megabyte of text at a time."""
     codes, at = np.empty(len(words.start), dtype=U64), 0
     while at < len(codes):
         stop = max(at + 1, int(np.searchsorted(words.end, words.start[at] + BLOCK, side="right")))
@@ -96,7 +96,7 @@ def ngram_codes(codes: np.ndarray, n: int) -> np.ndarray:
     return mix((sums[n:] - sums[:-n]) * down[:len(codes) - n + 1] + U64(n))
 
 
-def text_slices(texts: Iterable[str | None], size: int = 4 << 20, rows: int = 2048) -> Iterator[tuple[int, list[bytes]]]:
+def text_slices(texts: Iterable[str | None], size: int = 1 << 20, rows: int = 2048) -> Iterator[tuple[int, list[bytes]]]:
     """The texts as UTF-8 bytes, a null as empty, in slices of at most ``rows`` texts and about
     ``size`` bytes, each with the row of its first text. A longer text is a slice of its own."""
     first, held, total = 0, [], 0

@@ -66,7 +66,7 @@ class Runs:
 
 
 def _scan(docs: DataFrame, columns: Callable[[Runs, pa.RecordBatch], Iterator[dict]], schema: str, bits: int) -> DataFrame:
-    """The ``columns`` made of all texts and their word runs, some megabytes of text at a time."""
+    """The ``columns`` made of all texts and their word runs, about a megabyte of text at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
