@@ -8,7 +8,8 @@ bands, and documents that agree in a band meet in one bucket.
 
 A bucket first compares all its documents with a single one, so a group of copies costs one pair for
 each. Connected documents then count as one group, and only documents of different groups that still
-share a bucket are compared pair by pair. Every pair is confirmed on the full sets of shingles.
+share a bucket, and enough shingles with anyone at all, are compared pair by pair. Every pair is
+confirmed on the full sets of shingles.
 
 Documents 85 percent alike share a bucket with a probability above 0.99999 (``1 - (1 - 0.85**8)**40``);
 documents with equal sets are one node from the start.
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.llm.hashing import U64, mix, ngram_codes, split_words, text_slices, word_codes
@@ -31,6 +32,7 @@ BANDS, ROWS = 40, 8
 BINS = BANDS * ROWS
 SHINGLE = 5
 SKETCH = "n long, low long, high long, bands array<long>"
+NODE = ("node", "n", "low", "high", "first_doc", "bands")
 
 
 def shingle_sets(texts: list[bytes], size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -123,25 +125,32 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * shared >= percent * (F.size("a") + F.size("b") - shared)).select("src", "dst")
 
 
-def _could_match(a: Column, b: Column, percent: int) -> Column:
-    """Whether sets of two sizes can overlap enough at all."""
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
-
-
-def star_pairs(buckets: DataFrame, percent: int) -> DataFrame:
+def star_pairs(buckets: DataFrame) -> DataFrame:
     """``src, dst``: every node with the smallest one of each of its buckets."""
-    hubs = buckets.groupBy("key").agg(F.min("node").alias("dst"), F.min_by("n", "node").alias("dst_n"))
-    met = buckets.join(hubs, "key").where((F.col("node") != F.col("dst")) & _could_match(F.col("n"), F.col("dst_n"), percent))
-    return met.select(F.col("node").alias("src"), "dst").distinct()
+    hubs = buckets.groupBy("key").agg(F.min("node").alias("dst"))
+    return buckets.join(hubs, "key").where("node != dst").select(F.col("node").alias("src"), "dst").distinct()
 
 
-def remaining_pairs(buckets: DataFrame, percent: int) -> DataFrame:
-    """``src, dst``: nodes with different labels that share a bucket."""
+def mixed_buckets(buckets: DataFrame) -> DataFrame:
+    """The buckets that hold nodes with different labels."""
     mixed = buckets.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("key")
-    left = buckets.join(mixed, "key", "left_semi")
-    a, b = left.alias("a"), left.alias("b")
+    return buckets.join(mixed, "key", "left_semi")
+
+
+def possible_pairs(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``src, dst``: nodes with different labels that share a bucket and could overlap enough.
+
+    A shingle that no other of these nodes holds is in no overlap, which rules out most pairs of
+    documents that were each edited in places of their own.
+    """
+    shingles = sets.select("node", F.explode("shingles").alias("shingle"))
+    common = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    shared = shingles.join(common, "shingle").groupBy("node").agg(F.count(F.lit(1)).alias("shared"))
+    able = buckets.join(shared, "node").where(100 * F.col("shared") >= percent * F.col("n"))
+    a, b = able.alias("a"), able.alias("b")
     apart = (F.col("a.node") > F.col("b.node")) & (F.col("a.label") != F.col("b.label"))
-    met = a.join(b, (F.col("a.key") == F.col("b.key")) & apart & _could_match(F.col("a.n"), F.col("b.n"), percent))
+    overlap = (100 + percent) * F.least("a.shared", "b.shared") >= percent * (F.col("a.n") + F.col("b.n"))
+    met = a.join(b, (F.col("a.key") == F.col("b.key")) & apart & overlap)
     return met.select(F.col("a.node").alias("src"), F.col("b.node").alias("dst")).distinct()
 
 
@@ -162,23 +171,29 @@ class _Search:
         rows.write.parquet(f"{self.work}/{name}")
         return self.spark.read.parquet(f"{self.work}/{name}")
 
-    def linked(self, pairs: DataFrame, name: str) -> DataFrame:
-        """The pairs that the full sets of shingles confirm."""
-        ends = pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-        holders = self.nodes.join(ends, "node", "left_semi").select("node", F.col("holder.doc_id").alias("id"), F.col("holder.text_hash").alias("hash"))
+    def sets(self, nodes: DataFrame, name: str) -> DataFrame:
+        """``node`` and its ``shingles``, read from the document that stands for it."""
+        holders = self.nodes.join(nodes, "node", "left_semi").select("node", F.col("holder.doc_id").alias("id"), F.col("holder.text_hash").alias("hash"))
         same = (F.col("text_hash") == F.col("hash")) & F.col("doc_id").eqNullSafe(F.col("id"))
         # Rows may repeat an id with its text; one of them stands for the node.
         held = self.texts.join(holders, same).dropDuplicates(["node"])
-        sets = self.stored(held.select("node", F.pandas_udf(_shingles, "array<long>")("text").alias("shingles")), f"{name}/sets")
-        return self.stored(_confirmed(pairs, sets, self.percent), f"{name}/links")
+        return self.stored(held.select("node", F.pandas_udf(_shingles, "array<long>")("text").alias("shingles")), name)
 
-    def labelled(self, links: DataFrame, name: str) -> DataFrame:
-        """All nodes with a ``label``, the smallest node that links lead to."""
+    def joined(self, links: DataFrame, name: str) -> DataFrame:
+        """All nodes, each with a ``label``: the smallest node that links lead to."""
         found = connected_components(self.spark, links, f"{self.work}/{name}/components")
-        return self.stored(
-            self.nodes.join(found, "node", "left").select("node", "n", "low", "high", "first_doc", "bands", F.coalesce("component", "node").alias("label")),
-            f"{name}/nodes",
-        )
+        return self.stored(self.nodes.join(found, "node", "left").select(*NODE, F.coalesce("component", "node").alias("label")), f"{name}/nodes")
+
+    def groups(self) -> DataFrame:
+        """All nodes labelled by their group, from stars first and then from the pairs that they leave apart."""
+        pairs = self.stored(star_pairs(self.nodes.select("node", F.explode("bands").alias("key"))), "stars/pairs")
+        sets = self.sets(pairs.select(F.explode(F.array("src", "dst")).alias("node")), "stars/sets")
+        stars = self.stored(_confirmed(pairs, sets, self.percent), "stars/links")
+        nodes = self.joined(stars, "stars")
+        left = self.stored(mixed_buckets(nodes.select("node", "n", "label", F.explode("bands").alias("key"))), "rest/buckets")
+        sets = self.sets(left, "rest/sets")
+        pairs = self.stored(possible_pairs(left, sets, self.percent), "rest/pairs")
+        return self.joined(stars.unionByName(_confirmed(pairs, sets, self.percent)), "rest")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -190,13 +205,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 85) ->
     but never name a component; where no row of a component has an id, all its rows are kept.
     """
     search = _Search(spark, docs, percent)
-    stars = search.stored(star_pairs(search.nodes.select("node", "n", F.explode("bands").alias("key")), percent), "stars/pairs")
-    links = search.linked(stars, "stars")
-    nodes = search.labelled(links, "stars")
-    rest = remaining_pairs(nodes.select("node", "n", "label", F.explode("bands").alias("key")), percent)
-    rest = search.stored(rest.join(stars, ["src", "dst"], "left_anti"), "rest/pairs")
-    known = nodes.where("node != label").select(F.col("node").alias("src"), F.col("label").alias("dst"))
-    nodes = search.labelled(search.linked(rest, "rest").unionByName(known), "rest")
+    nodes = search.groups()
     smallest = nodes.groupBy("label").agg(F.min("first_doc").alias("component_id"))
     groups = nodes.join(smallest, "label").select("n", "low", "high", "component_id")
     component = F.when(F.col("n") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
