@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -41,16 +41,22 @@ class Remembered(dict[str, bytes]):
 
     def __init__(self, search: Callable[[str], bytes]) -> None:
         super().__init__()
-        self.search = search
+        self.search, self.older = search, {}
 
     def __missing__(self, word: str) -> bytes:
-        found = self[word] = self.search(word)
+        found = self[word] = self.older.get(word) or self.search(word)
         return found
 
+    def trim(self) -> None:
+        """Once half the memory is new, forget what was not asked for since the last time."""
+        if 2 * len(self) > REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+
 
 class PieceCoder:
     """A piece vocabulary as an automaton. Words between spaces recur, so each is searched once
-    and remembered; the memory is emptied when full."""
+    and remembered for as long as it keeps coming."""
 
     def __init__(self, model: str) -> None:
         vocabulary = SentencePieceProcessor(model_file=model)
@@ -109,8 +115,7 @@ class PieceCoder:
             words = [run[1:] for run in SPACED.findall(SPACE + text.replace(" ", SPACE))]
         else:
             words = text.split(" ")
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
+        self.known.trim()
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype=np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
@@ -128,24 +133,31 @@ def coder(model: str) -> PieceCoder:
     return PieceCoder(model)
 
 
+def _slices(batches: Iterator[pd.Series], rows: int = 256) -> Iterator[pd.Series]:
+    """Some hundred rows at a time, so that a worker holds results for no more than these."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.iloc[at:at + rows]
+
+
 def encode(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
     """Add ``piece_ids``, an array of piece numbers, to every document.
 
     A null or empty text has no pieces. The character that stands for a space decodes to a space.
     """
 
-    @F.pandas_udf("array<int>")
-    def pieces(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: coder(model).encode(t or ""))
+    def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in _slices(batches):
+            yield texts.map(lambda t: coder(model).encode(t or ""))
 
-    return docs.withColumn("piece_ids", pieces(text))
+    return docs.withColumn("piece_ids", F.pandas_udf(pieces, "array<int>")(text))
 
 
 def decode(encoded: DataFrame, model: str) -> DataFrame:
     """Add ``decoded``, the text that ``piece_ids`` stand for."""
 
-    @F.pandas_udf("string")
-    def texts(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda n: "" if n is None else coder(model).decode(n))
+    def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for ids in _slices(batches):
+            yield ids.map(lambda n: "" if n is None else coder(model).decode(n))
 
-    return encoded.withColumn("decoded", texts("piece_ids"))
+    return encoded.withColumn("decoded", F.pandas_udf(texts, "string")("piece_ids"))
