@@ -22,6 +22,7 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickweave.llm.notices import NOTICES
 
@@ -176,4 +177,6 @@ def scan(docs: DataFrame, templates: list[tuple[str, str]] = list(NOTICES), cont
                     rows.append((ids[part.start + n], name, len(hits), share, at))
             yield pd.DataFrame(rows, columns=["doc_id", "license", "notices", "containment", "first_word"])
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, license string, notices int, containment double, first_word long")
+    # As text, ids stay whole numbers in pandas beside a null.
+    found = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(run, "doc_id string, license string, notices int, containment double, first_word long")
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))

@@ -93,11 +93,11 @@ def search(
     is the Euclidean distance in double precision; ties go to the smaller id. ``share`` is how many
     stored vectors a query reads per vector in the table, over all trees together; it reads more where
     that could hold fewer than ``k`` others, since every tree stores each vector. Vectors that are
-    not ``usable``, or whose length is not the commonest of the sample, take no part. Of equal
+    not ``usable``, or have no id, or whose length is not the commonest of the sample, take no part. Of equal
     vectors only the ``k + 1`` smallest ids are stored, since no other can be among the nearest.
     """
     double = F.transform("embedding", lambda x: x.cast("double")).alias("embedding")
-    good = vectors.where(usable(F.col("embedding"))).select("vec_id", double, is_query.alias("is_query"))
+    good = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).select("vec_id", double, is_query.alias("is_query"))
     sample = [row[0] for row in good.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").collect()]
     sizes = pd.Series([len(v) for v in sample], dtype=int)
     dimensions = int(sizes.mode().iloc[0]) if len(sizes) else 1

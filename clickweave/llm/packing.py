@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = "<|endoftext|>"
 BLOCK_DOCS = 8192
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES = "doc_id string, piece int, start long, length long, ids_crc32 long"
 
 
 @lru_cache(maxsize=1)
@@ -40,6 +41,20 @@ def coder(ranks: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={SPECIAL: len(merges)})
 
 
+def token_ids(vocabulary: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The tokens of a text. The vocabulary's own splitter gives up on white space that runs for hundreds
+    of thousands of characters; such texts are split here and only their parts are encoded by it."""
+    try:
+        return vocabulary.encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        ids: list[int] = []
+        for n, part in enumerate(text.split(SPECIAL)):
+            ids += [vocabulary.encode_single_token(SPECIAL)] * (n > 0)
+            for match in regex.finditer(SPLIT, part):
+                ids += vocabulary._encode_single_piece(match[0])
+        return np.array(ids, dtype=np.uint32)
+
+
 def token_pieces(docs: DataFrame, ranks: str, length: int = 1024, end_id: int = 2, with_ids: bool = False) -> DataFrame:
     """Cut every document into pieces of at most ``length`` tokens of the vocabulary in ``ranks``.
 
@@ -50,11 +65,11 @@ def token_pieces(docs: DataFrame, ranks: str, length: int = 1024, end_id: int =
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = coder(ranks).encode_to_numpy
+        vocabulary = coder(ranks)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encode(text or "", allowed_special="all").astype("<u4").tobytes() + end
+                ids = token_ids(vocabulary, text or "").astype("<u4").tobytes() + end
                 total = len(ids) // 4
                 first = total % length or length
                 for n, stop in enumerate(range(first, total + 1, length)):
@@ -63,7 +78,8 @@ def token_pieces(docs: DataFrame, ranks: str, length: int = 1024, end_id: int =
                     rows.append((doc_id, n, start, stop - start, zlib.crc32(part), *([part] if with_ids else [])))
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if with_ids else [])])
 
-    return docs.select("doc_id", "text").mapInPandas(run, PIECES + (", ids binary" if with_ids else ""))
+    schema = PIECES + (", ids binary" if with_ids else "")
+    return docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(run, schema).withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def best_fit(lengths: np.ndarray, capacity: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -102,7 +118,7 @@ def pack(
     those of unused tokens, documents and attention cost in the norm. Other columns pass through.
     """
     capacity = np.array([length, max_docs or length, max_attention or length**2], dtype=float)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema) + ", sequence_id long, offset long"
+    schema = ", ".join(f"`{f.name}` {'string' if f.name == 'doc_id' else f.dataType.simpleString()}" for f in pieces.schema) + ", sequence_id long, offset long"
 
     def run(block: pd.DataFrame) -> pd.DataFrame:
         base = int(block.pop("__block").iloc[0]) << 32
@@ -113,7 +129,9 @@ def pack(
         return block.assign(offset=ends - block["length"])
 
     block = F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(blocks))
-    return pieces.withColumn("__block", block).groupBy("__block").applyInPandas(run, schema)
+    # Beside a null, pandas would turn whole numbers into fractions; as text they stay what they are.
+    packed = pieces.withColumns({"__block": block, "doc_id": F.col("doc_id").cast("string")}).groupBy("__block").applyInPandas(run, schema)
+    return packed.withColumn("doc_id", F.col("doc_id").cast(pieces.schema["doc_id"].dataType))
 
 
 def blocks_for(docs: DataFrame) -> int:

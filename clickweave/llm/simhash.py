@@ -104,7 +104,9 @@ def fingerprints(docs: DataFrame, shingle: int = 4, ids: tuple[str, ...] = ("doc
             prints = np.array([fingerprint(t, shingle) for t in batch["text"]], dtype=np.uint64)
             yield batch[list(ids)].assign(fingerprint=prints.view(np.int64))
 
-    return docs.select(*ids, "text").mapInPandas(run, ", ".join(f"{c} long" for c in (*ids, "fingerprint")))
+    # As text, ids stay whole numbers in pandas beside a null.
+    made = docs.select(*[F.col(c).cast("string") for c in ids], "text").mapInPandas(run, "".join(f"{c} string, " for c in ids) + "fingerprint long")
+    return made.select(*[F.col(c).cast("long") for c in ids], "fingerprint")
 
 
 def _keyed(prints: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from clickweave.llm import neighbours, packing, pieces, urls
+from clickweave.llm import licenses, neighbours, packing, pieces, simhash, urls
 from clickweave.llm.queries import URL_RULES
 from tests.llm.rows import SCHEMA, documents, sentence
 
@@ -158,3 +158,16 @@ def test_near_dedup_keeps_one_row_per_group_with_missing_and_repeated_ids(spark,
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.near_dedup(spark, docs, sf001).collect()
     assert Counter(map(tuple, kept)) == Counter([(None, a), (None, b), (7, c), (7, d), (8, e), (None, None)])
+
+
+def test_ids_stay_exact_beside_a_null_and_long_runs_of_spaces_are_packed(spark):
+    big = (1 << 60) + 1
+    notice = "SPDX Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."
+    spaces = "a" + " " * 600_000 + "b <|endoftext|> c"
+    docs = spark.createDataFrame([(big, notice), (None, notice), (big + 2, spaces)], "doc_id long, text string").coalesce(1)
+    packed = packing.pack(packing.token_pieces(docs, RANKS), packing.blocks_for(docs))
+    assert {r["doc_id"] for r in packed.collect()} == {big, None, big + 2}
+    expected = len(Tokenizer.from_file(BPE).encode(spaces, add_special_tokens=False).ids)
+    assert sum(r["length"] for r in packed.where(f"doc_id = {big + 2}").collect()) == expected + 1
+    assert {r["doc_id"] for r in licenses.scan(docs).collect()} == {big, None}
+    assert {r["doc_id"] for r in simhash.near_duplicates(spark, docs).collect()} == {big, None, big + 2}
