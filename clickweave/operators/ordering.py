@@ -92,3 +92,27 @@ def running_count(
         .withColumn(out, F.col("_offset") + F.col("_in_bucket"))
         .drop("_offset", "_in_bucket")
     )
+
+
+def exact_median(df: DataFrame, key: str, micros: str, out: str = "median") -> DataFrame:
+    """The exact median of a column of microseconds per ``key``, in seconds; the mean of the middle two
+    where their number is even.
+
+    Values are first counted by whole second. That shows in which seconds the middle ones lie, and only
+    values of those are looked at one by one, so no task has to hold or sort all values of a key.
+    """
+    second = F.floor(F.col(micros) / 1_000_000).alias("_second")
+    rows = df.select(key, second, F.col(micros).alias("_value"))
+    by_second, in_second = Window.partitionBy(key).orderBy("_second"), Window.partitionBy(key, "_second").orderBy("_value")
+    to_here = (Window.unboundedPreceding, Window.currentRow)
+    counts = rows.groupBy(key, "_second").agg(F.count(F.lit(1)).alias("_n")).select(
+        key, "_second", "_n", F.sum("_n").over(by_second.rowsBetween(*to_here)).alias("_end"), F.sum("_n").over(Window.partitionBy(key)).alias("_all")
+    )
+    low, high = F.floor((F.col("_all") - 1) / 2), F.floor(F.col("_all") / 2)
+    middle = counts.where((F.col("_end") > low) & (F.col("_end") - F.col("_n") <= high)).select(
+        key, "_second", (F.col("_end") - F.col("_n")).alias("_before"), low.alias("_low"), high.alias("_high")
+    )
+    near = rows.join(middle, [key, "_second"]).groupBy(key, "_second", "_before", "_low", "_high", "_value").agg(F.count(F.lit(1)).alias("_n"))
+    ends = near.withColumn("_end", F.col("_before") + F.sum("_n").over(in_second.rowsBetween(*to_here)))
+    holds = lambda rank: ((F.col("_end") - F.col("_n") <= F.col(rank)) & (F.col(rank) < F.col("_end"))).cast("long")
+    return ends.groupBy(key).agg((F.sum(F.col("_value") * (holds("_low") + holds("_high"))) / 2_000_000).alias(out))

@@ -20,7 +20,7 @@ from clickweave.functions import (
     order_key,
     seconds_between,
 )
-from clickweave.operators.ordering import running_count, with_previous
+from clickweave.operators.ordering import exact_median, running_count, with_previous
 
 # Columns of the session's first click that session_summary always reports.
 FIRST_CLICK = ("device_id", "country", "region", "city")
@@ -221,3 +221,45 @@ def unusual_paths(sessions: DataFrame, min_support: int = 2) -> DataFrame:
         (F.col("support") < F.lit(min_support)).alias("rare"),
     )
     return flagged.where(F.col("repeats_step") | F.col("rare"))
+
+
+# The clicks of a card application, in order.
+APPLICATION_STEPS = ("apply_start", "apply_step", "apply_submit")
+
+
+def step_times(clicks: DataFrame, steps: Sequence[str]) -> DataFrame:
+    """When each session reaches each step: ``session_id``, ``step_no`` (from 1) and ``wait``, the microseconds
+    since the step before.
+
+    A session reaches a step at its first click of that name after the click that reached the step
+    before. Only clicks named like a step are looked at, and each step keeps one row per session.
+    """
+    places = clicks.where(F.col("session_id").isNotNull()).select("session_id", "click_name", order_key().alias("at"))
+    reached, out = None, None
+    for number, name in enumerate(steps, 1):
+        found = places.where(F.col("click_name") == name).select("session_id", "at")
+        if reached is not None:
+            before = reached.select("session_id", F.col("at").alias("before"))
+            found = found.join(before, "session_id").where(F.col("at") > F.col("before"))
+        since = [] if reached is None else [F.min("before").alias("before")]
+        reached = found.groupBy("session_id").agg(F.min("at").alias("at"), *since)
+        wait = F.lit(None) if number == 1 else F.unix_micros("at.t") - F.unix_micros("before.t")
+        step = reached.select("session_id", F.lit(number).alias("step_no"), wait.cast("long").alias("wait"))
+        out = step if out is None else out.unionByName(step)
+    return out
+
+
+def application_funnel(clicks: DataFrame, steps: Sequence[str] = APPLICATION_STEPS) -> DataFrame:
+    """Per step, the sessions that reach it, their share of those that start, how many are lost before the
+    next step, and the median wait since the step before. Steps that no session reaches have a row too."""
+    times = step_times(clicks, steps)
+    counts = times.groupBy("step_no").agg(F.count(F.lit(1)).alias("sessions"))
+    waits = exact_median(times.where("wait IS NOT NULL"), "step_no", "wait", "median_wait_s")
+    named = clicks.sparkSession.createDataFrame(list(enumerate(steps, 1)), "step_no int, click_name string")
+    rows = named.join(counts, "step_no", "left").join(waits, "step_no", "left").withColumn("sessions", F.coalesce("sessions", F.lit(0)))
+    every = Window.partitionBy(F.lit(0)).orderBy("step_no")  # one row per step
+    started = F.first("sessions").over(every)
+    return rows.select(
+        "step_no", "click_name", "sessions", F.when(started > 0, F.col("sessions") / started).alias("share"),
+        (F.col("sessions") - F.lead("sessions").over(every)).alias("lost"), "median_wait_s",
+    )

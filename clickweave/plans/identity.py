@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clickweave.functions import non_empty, utc_day
 from clickweave.operators import identity as ops
 from clickweave.operators import privacy
+from clickweave.operators.clicks import earliest_load
 from clickweave.operators.messages import CLICK_COLUMNS, parse_click_messages as parse_messages
 from clickweave.operators.records import distinct_records
 from clickweave.plans.common import clicks
@@ -139,6 +140,21 @@ def mask_ips(spark: SparkSession, base_dir: str, out_dir: str | None = None) ->
     return spark.read.schema(masked.schema).parquet(out_dir).select(*columns)
 
 
+def publish_compliant_clicks(
+    spark: SparkSession, base_dir: str, accepted: Sequence[str] = privacy.DEFAULT_ACCEPTED, out_dir: str | None = None
+) -> DataFrame:
+    """Publish one click table that is safe to share, by load day: consenting users only, without customers
+    who asked to be erased, and with masked addresses. Consent is judged on all clicks, before any go."""
+    out_dir = out_dir or new_work_dir(spark, "compliant_clicks")
+    requests = read_table(spark, base_dir, "erasure_requests")
+    maps = [read_table(spark, base_dir, name) for name in ("guid_customers", "guid_customer_updates")]
+    log = read_table(spark, base_dir, "click_log")
+    consented = privacy.consent_filter(earliest_load(log), accepted)
+    kept = privacy.mask_ips(privacy.erase_subjects(consented, requests, privacy.erased_guids(maps, requests)))
+    kept.write.partitionBy("partition_date").parquet(out_dir)
+    return spark.read.schema(kept.schema).parquet(out_dir).select(*["ip_masked" if c == "ip" else c for c in log.columns])
+
+
 def erase_subjects(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Remove the rows of customers who asked to be erased from the click table, the
     identity maps, the message topic and the wide-column store, writing each as a new snapshot,

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickweave.operators import delivery, fields, state
 from clickweave.operators import fingerprint as fp
-from clickweave.operators import state
 from clickweave.operators.records import distinct_records, with_reject_reason
 from clickweave.sources import (
     encode_keyed,
@@ -106,6 +108,22 @@ def message_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def topic_field_profile(spark: SparkSession, base_dir: str, topics: Sequence[str] = ("event_messages", "web_messages")) -> DataFrame:
+    """Presence, nulls, types and time span of every JSON field on the topics."""
+    profiles = [fields.field_profile(read_table(spark, base_dir, name)).select(F.lit(name).alias("topic"), "*") for name in topics]
+    return reduce(DataFrame.unionByName, profiles)
+
+
+def delivery_audit(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Count per day which events the topic and the click table share and which one of them lacks; write the
+    id, day and side of every event that is missing somewhere."""
+    out_dir = out_dir or new_work_dir(spark, "delivery_audit")
+    events = delivery.reconcile(read_table(spark, base_dir, "click_log"), delivery.topic_events(read_table(spark, base_dir, "event_messages")))
+    events.write.partitionBy("side").parquet(out_dir)
+    stored = spark.read.schema(events.schema).parquet(out_dir)
+    return delivery.daily_audit(stored)
+
+
 def topic(spark: SparkSession, base_dir: str, name: str = "event_messages") -> DataFrame:
     """Subscribe to a landed topic, stored as a folder of files or as a single file.
 

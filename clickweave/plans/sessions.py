@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+
 from clickweave.functions import utc_day
 
 from clickweave.operators import sessions as ops
@@ -37,6 +40,11 @@ def drop_off(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.drop_off(clicks(spark, base_dir, cols))
 
 
+def application_funnel(spark: SparkSession, base_dir: str, steps: Sequence[str] = ops.APPLICATION_STEPS) -> DataFrame:
+    """How many sessions reach each step of a card application, where they are lost, and how long steps take."""
+    return ops.application_funnel(clicks(spark, base_dir, ["session_id", "event_ts", "event_id", "click_name"]), steps)
+
+
 def unusual_paths(spark: SparkSession, base_dir: str, min_support: int = 2) -> DataFrame:
     """Sessions whose path repeats a step or is rarer than ``min_support`` sessions."""
     return ops.unusual_paths(sessions(spark, base_dir), min_support)
