@@ -76,3 +76,28 @@ def erase_subjects(
             "left_anti",
         )
     return out
+
+
+def with_subject(messages: DataFrame, value: str = "msg_value") -> DataFrame:
+    """Add whom a message is about, as far as its text says: ``_customer``, ``_guid`` and ``_event``.
+
+    The fields are found by pattern and not by parsing, so that truncated messages are covered too.
+    """
+    field = lambda names: F.nullif(F.regexp_extract(value, rf'"(?:{names})"\s*:\s*"?([^",}}\s]+)', 1), F.lit(""))
+    return messages.withColumns({"_customer": field("userId|user_id"), "_guid": field("guid"), "_event": field("id|event_id")})
+
+
+def held_by_subjects(messages: DataFrame, customers: DataFrame, guids: DataFrame, key: str = "msg_key") -> DataFrame:
+    """Messages from :func:`with_subject` whose key or text names an erased customer or GUID."""
+    numbered = customers.select(F.col("customer_id").alias("_ec")).distinct()
+    listed = guids.select(F.col("guid").alias("_eg")).distinct()
+    by_guid = lambda c: messages.join(listed, F.col(c) == F.col("_eg"), "left_semi")
+    by_customer = messages.join(numbered, parse_long(F.col("_customer")) == F.col("_ec"), "left_semi")
+    return by_customer.unionByName(by_guid(key)).unionByName(by_guid("_guid"))
+
+
+def erase_messages(messages: DataFrame, customers: DataFrame, guids: DataFrame, events: DataFrame, key: str = "msg_key") -> DataFrame:
+    """Messages from :func:`with_subject` without those of erased subjects and without other copies of their
+    ``events``, which may carry neither key nor customer."""
+    kept = erase_subjects(erase_subjects(messages, customers, guids, key, "_customer"), customers, guids, "_guid", None)
+    return kept.join(events.select(F.col("event_id").alias("_event")), "_event", "left_anti").drop("_customer", "_guid", "_event")

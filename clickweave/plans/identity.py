@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from clickweave.functions import non_empty, utc_day
 from clickweave.operators import identity as ops
-from clickweave.operators import privacy
+from clickweave.operators import privacy, triples
 from clickweave.operators.clicks import earliest_load
 from clickweave.operators.messages import CLICK_COLUMNS, parse_click_messages as parse_messages
-from clickweave.operators.records import distinct_records
+from clickweave.operators.records import distinct_records, json_to_cells, with_reject_reason
+from clickweave.operators.state import upsert_fields
 from clickweave.plans.common import clicks
-from clickweave.sources import new_work_dir, read_table
+from clickweave.sources import json_files, new_work_dir, read_table
 
 RESOLVE_INPUT = ("guid", "event_ts", "session_id", "click_name")
 
@@ -156,32 +157,52 @@ def publish_compliant_clicks(
 
 
 def erase_subjects(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Remove the rows of customers who asked to be erased from the click table, the
-    identity maps, the message topic and the wide-column store, writing each as a new snapshot,
-    and record which requests were applied. A message goes when its key or the customer id inside
-    it is erased; a stored row when its key is an erased GUID or, in the history, customer."""
+    """Remove everything about customers who asked to be erased, and record which requests were applied.
+
+    Every table is written as a new snapshot under ``out_dir``, by its own name: the click table, both
+    identity tables, both message topics, the wide-column store and the exported event documents. What
+    other jobs made of them (rejected messages, the state per message key and the event graph) is made
+    again from the cleaned tables, so that nothing of an older state is carried over. Delete the old
+    snapshots once readers have switched.
+    """
     out_dir = out_dir or new_work_dir(spark, "erasure")
     requests = read_table(spark, base_dir, "erasure_requests")
-    identity = read_table(spark, base_dir, "guid_customers")
-    updates = read_table(spark, base_dir, "guid_customer_updates")
-    guids = privacy.erased_guids([identity, updates], requests)
-    kept = privacy.erase_subjects(read_table(spark, base_dir, "click_log"), requests, guids)
-    kept.write.parquet(f"{out_dir}/click_log")
-    privacy.erase_subjects(identity, requests, guids, "guid", "customer_id").write.parquet(
-        f"{out_dir}/guid_customers")
-    privacy.erase_subjects(updates, requests, guids, "guid", "customer_id").write.parquet(
-        f"{out_dir}/guid_customer_updates")
-    held = lambda path: F.get_json_object("msg_value", path)
-    messages = read_table(spark, base_dir, "event_messages").withColumn(
-        "_customer", F.coalesce(held("$.data.eventData.user.userId"), held("$.user_id")))
-    privacy.erase_subjects(messages, requests, guids, "msg_key", "_customer").drop("_customer").write.parquet(
-        f"{out_dir}/event_messages")
+    maps = {name: read_table(spark, base_dir, name) for name in ("guid_customers", "guid_customer_updates")}
+    guids = privacy.erased_guids(list(maps.values()), requests)
+
+    def replace(name: str, kept: DataFrame) -> DataFrame:
+        kept.write.parquet(f"{out_dir}/{name}")
+        return spark.read.parquet(f"{out_dir}/{name}")
+
+    log = read_table(spark, base_dir, "click_log")
+    clean_log = replace("click_log", privacy.erase_subjects(log, requests, guids))
+    for name, table in maps.items():
+        replace(name, privacy.erase_subjects(table, requests, guids, "guid", "customer_id"))
+
+    topics = {name: privacy.with_subject(read_table(spark, base_dir, name)) for name in ("event_messages", "web_messages")}
+    named = log.select(F.col("event_id").alias("_event"), F.col("guid").alias("_guid"), F.col("user_id").alias("_customer"), F.col("guid").alias("msg_key"))
+    erased = privacy.held_by_subjects(named, requests, guids).select(F.col("_event").alias("event_id"))
+    for table in topics.values():
+        erased = erased.unionByName(privacy.held_by_subjects(table, requests, guids).select(F.col("_event").alias("event_id")))
+    erased = erased.distinct().persist()
+    for name, table in topics.items():
+        kept = privacy.erase_messages(table, requests, guids, erased)
+        topics[name] = replace(name, kept)
+    documents = read_table(spark, base_dir, "event_files")
+    same = F.get_json_object("body", "$.id") == F.col("event_id")
+    documents = replace("event_files", documents.join(erased, same, "left_anti"))
+    erased.unpersist()
+
     cells = read_table(spark, base_dir, "store_cells").withColumn(
         "_customer", F.when(F.col("table_name") == "click_history", F.col("row_key")))
-    privacy.erase_subjects(cells, requests, guids, "row_key", "_customer").drop("_customer").write.parquet(
-        f"{out_dir}/store_cells")
+    replace("store_cells", privacy.erase_subjects(cells, requests, guids, "row_key", "_customer").drop("_customer"))
+
+    messages = with_reject_reason(distinct_records(topics["event_messages"]))
+    messages.where(F.col("reason").isNotNull()).write.parquet(f"{out_dir}/rejects")
+    upsert_fields(json_to_cells(messages.where(F.col("reason").isNull()))).write.parquet(f"{out_dir}/field_state")
+    triples.documents_to_triples(triples.parse_documents(json_files(documents))).write.parquet(f"{out_dir}/triples")
     requests.withColumn("applied_at", F.current_timestamp()).write.parquet(f"{out_dir}/applied")
-    return spark.read.parquet(f"{out_dir}/click_log").select("event_id", "load_ts", "guid", "user_id")
+    return clean_log.select("event_id", "load_ts", "guid", "user_id")
 
 
 def parse_click_messages(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
