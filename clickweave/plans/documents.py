@@ -8,6 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickweave.operators import graph_store as store
 from clickweave.operators import triples as ops
 from clickweave.sources import json_files, new_work_dir, read_table
 
@@ -60,17 +61,32 @@ def sheet_id_triples(spark: SparkSession, base_dir: str, out_dir: str | None = N
     return stored
 
 
-def find_event(spark: SparkSession, base_dir: str, ids: Sequence[str] | None = None) -> DataFrame:
-    """Event nodes by exact id, one row each with id, timestamp and type."""
+def store_graph(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> str:
+    """Store the graph of all exported documents with its indexes, for any number of lookups, and return
+    its folder."""
+    out_dir = out_dir or new_work_dir(spark, "graph")
+    graph(spark, base_dir).write.parquet(f"{out_dir}/source")
+    store.write_graph(spark.read.parquet(f"{out_dir}/source"), out_dir)
+    return out_dir
+
+
+def find_event(spark: SparkSession, base_dir: str, ids: Sequence[str] | None = None, graph_dir: str | None = None) -> DataFrame:
+    """Event nodes by exact id, one row each with id, timestamp and type.
+
+    Like the other lookups, this reads the graph that :func:`store_graph` left in ``graph_dir``. Without
+    one it builds the part of the graph that it needs.
+    """
     id_frame = None if ids is None else spark.createDataFrame([(i,) for i in ids], "id string")
-    triples = graph(spark, base_dir, [ops.TYPE, "id", "timestamp", "type"])
-    return ops.find_event(triples, id_frame)
+    needed = [ops.TYPE, "id", "timestamp", "type"]
+    return ops.find_event(store.stored_triples(spark, graph_dir) if graph_dir else graph(spark, base_dir, needed), id_frame)
 
 
 def events_by_hour(
-    spark: SparkSession, base_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END
+    spark: SparkSession, base_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END, graph_dir: str | None = None
 ) -> DataFrame:
     """Event nodes with a timestamp in ``[start, end]`` and their UTC hour."""
+    if graph_dir:
+        return store.events_between(spark, graph_dir, start, end)
     return ops.find_by_time(graph(spark, base_dir, [ops.TYPE, "id", "timestamp"]), start, end)
 
 
@@ -80,8 +96,11 @@ def find_by_terms(
     predicate: str = "type",
     terms: Sequence[str] = ("page", "VIEW"),
     mode: str = "all",
+    graph_dir: str | None = None,
 ) -> DataFrame:
     """Nodes whose literal for an indexed predicate holds any or all of the words."""
+    if graph_dir:
+        return store.literals_with_words(spark, graph_dir, predicate, terms, mode)
     return ops.find_by_terms(graph(spark, base_dir, [predicate]), predicate, terms, mode)
 
 
@@ -90,10 +109,11 @@ def traverse_graph(
     base_dir: str,
     start: Sequence[str] | None = None,
     path: Sequence[tuple[str, str]] = (("hasEventData", "forward"), ("hasPageInfo", "forward")),
+    graph_dir: str | None = None,
 ) -> DataFrame:
     """Nodes reached from the start nodes (default: every Event node) along a path."""
     hops = list(dict.fromkeys(p for p, _ in path))
-    triples = graph(spark, base_dir, [ops.TYPE, *hops])
+    triples = store.stored_triples(spark, graph_dir) if graph_dir else graph(spark, base_dir, [ops.TYPE, *hops])
     if start is None:
         start_nodes = triples.where(
             (F.col("predicate") == ops.TYPE) & (F.col("object") == "Event")
