@@ -52,12 +52,12 @@ def version_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def activity_by_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sessions per hour with the busiest hours ranked."""
-    return ops.activity_by_time(sessions(spark, base_dir))
+    return ops.activity_by_time(sessions(spark, base_dir, only=["start_ts"]))
 
 
 def activity_anomalies(spark: SparkSession, base_dir: str, trailing: int = 24, z: float = 3.0) -> DataFrame:
     """Hours whose session count departs sharply from the preceding hours."""
-    return ops.activity_anomalies(sessions(spark, base_dir), trailing, z)
+    return ops.activity_anomalies(sessions(spark, base_dir, only=["start_ts"]), trailing, z)
 
 
 def odd_hour_activity(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickweave.operators.clicks import earliest_load
 from clickweave.operators.sessions import SESSION_INPUT, session_summary
@@ -42,9 +43,22 @@ def clicks(spark: SparkSession, base_dir: str, columns: Sequence[str] | None = N
     return earliest_load(read_table(spark, base_dir, "click_log"), columns)
 
 
+# The click columns behind each column of the session table; every session column needs the first three.
+SESSION_KEY = ("session_id", "event_ts", "event_id")
+SESSION_SOURCES = {"errors": "event_type", "converted": "click_name", "path": "click_name", "guid": "guid", "ip": "ip"}
+
+
 def sessions(
-    spark: SparkSession, base_dir: str, first_click: Sequence[str] = ()
+    spark: SparkSession, base_dir: str, first_click: Sequence[str] = (), only: Sequence[str] | None = None
 ) -> DataFrame:
-    """The session table, with optional extra columns of each session's first click."""
+    """The session table, with optional extra columns of each session's first click.
+
+    A job that needs few columns names them in ``only``; nothing else is then read from the click table.
+    """
     cols = list(dict.fromkeys([*SESSION_INPUT, *first_click]))
-    return session_summary(clicks(spark, base_dir, cols), first_click)
+    if only is None:
+        return session_summary(clicks(spark, base_dir, cols), first_click)
+    needed = [*SESSION_KEY, *first_click, *[SESSION_SOURCES[c] for c in only if c in SESSION_SOURCES]]
+    read = clicks(spark, base_dir, needed)
+    unread = {c: F.lit(None).cast("string") for c in cols if c not in read.columns}
+    return session_summary(read.withColumns(unread), first_click).select(*only, *first_click)

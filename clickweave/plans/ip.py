@@ -42,13 +42,15 @@ def geo_insights_by_ip(spark: SparkSession, base_dir: str, k: int = 3) -> DataFr
 
 def metric_counts(spark: SparkSession, base_dir: str, metric: str = "device_class") -> DataFrame:
     """Sessions per metric value for each address."""
-    s = ops.valid_ip_sessions(sessions(spark, base_dir, [metric]))
+    s = ops.valid_ip_sessions(sessions(spark, base_dir, [metric], only=["ip"]))
     return ops.metric_counts(s, "ip", metric)
 
 
 def ip_bursts(spark: SparkSession, base_dir: str, within_seconds: int = 600, threshold: int = 5) -> DataFrame:
     """Sessions started while their address was starting many sessions."""
-    return ops.ip_bursts(ops.valid_ip_sessions(sessions(spark, base_dir)), within_seconds, threshold)
+    return ops.ip_bursts(
+        ops.valid_ip_sessions(sessions(spark, base_dir, only=["session_id", "start_ts", "ip"])), within_seconds, threshold
+    )
 
 
 def ip_device_fanout(spark: SparkSession, base_dir: str, threshold: int = 3) -> DataFrame:
@@ -59,7 +61,7 @@ def ip_device_fanout(spark: SparkSession, base_dir: str, threshold: int = 3) ->
 def ip_range_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Engagement per inclusive IPv4 range."""
     return ops.ip_range_engagement(
-        ops.valid_ip_sessions(sessions(spark, base_dir)), read_table(spark, base_dir, "ip_ranges")
+        ops.valid_ip_sessions(sessions(spark, base_dir, only=["ip", "guid", "clicks", "duration_s"])), read_table(spark, base_dir, "ip_ranges")
     )
 
 

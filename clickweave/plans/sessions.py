@@ -31,7 +31,7 @@ def click_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_paths(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The commonest paths to the first application, and to exit for the rest."""
-    return ops.top_paths(sessions(spark, base_dir), k=k)
+    return ops.top_paths(sessions(spark, base_dir, only=["path"]), k=k)
 
 
 def drop_off(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def application_funnel(spark: SparkSession, base_dir: str, steps: Sequence[str]
 
 def unusual_paths(spark: SparkSession, base_dir: str, min_support: int = 2) -> DataFrame:
     """Sessions whose path repeats a step or is rarer than ``min_support`` sessions."""
-    return ops.unusual_paths(sessions(spark, base_dir), min_support)
+    return ops.unusual_paths(sessions(spark, base_dir, only=["session_id", "path"]), min_support)
 
 
 # Every first-click column any session job reports.
