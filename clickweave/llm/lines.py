@@ -1,11 +1,16 @@
 """Removal of lines that repeat across documents, one batch of documents at a time.
 
-Every batch stores one run: its distinct line hashes, sorted, each with the number of documents
-that hold it and the largest document id among them. When a level has gathered ``FAN_IN`` runs they
-are merged into one run of the next level, so a hash is rewritten only once per level and a reader
-opens few runs. After the last batch, one join of all lines with the merged runs finds those to drop:
-a line found in ``min_docs`` documents or more stays only in the one with the largest id, and which
-that is, no earlier batch can tell.
+The line hashes seen so far lie in sorted runs, tables bucketed by hash in the same way, and every hash
+stands in one run only. A new batch is anti-joined with the runs, bucket by bucket, without moving
+them: hashes that none of them holds become the batch's own run, each with the number of documents
+that hold it and the largest document id among them. The same figures of hashes that were known
+already are stored beside the runs, as repeats. When a level has gathered ``FAN_IN`` runs they are
+merged into one run of the next level, so a hash is rewritten only once per level and a batch meets
+few runs.
+
+A line found in ``min_docs`` documents or more stays only in the one with the largest id, and which
+that is, no earlier batch can tell. Lines to drop are therefore looked up after the last batch, in the
+small table of lines that are that common.
 
 Only hashes and places are moved for the search; texts meet their list of dropped places in one
 join at the end. Lines are compared without outer white space and with A-Z in lower case, by MD5.
@@ -13,7 +18,8 @@ join at the end. Lines are compared without outer white space and with A-Z in lo
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+import uuid
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,25 +41,27 @@ def line_keys(docs: DataFrame, min_chars: int = 40) -> DataFrame:
     )
 
 
-def _merge(runs: DataFrame) -> DataFrame:
-    return runs.groupBy("line").agg(F.sum("docs").alias("docs"), F.max("last_doc").alias("last_doc"))
-
-
 @dataclass(frozen=True)
 class LineRuns:
-    """The stored runs as ``(level, path)`` pairs, and the line keys of every batch taken in."""
+    """The stored runs as ``(level, table)`` pairs, the repeats of known lines, and the line keys of every
+    batch taken in. The tables are in the session's catalog, their files under ``root``."""
 
     root: str
+    buckets: int
     runs: tuple[tuple[int, str], ...] = ()
-    batches: tuple[str, ...] = field(default=())
+    repeats: tuple[str, ...] = ()
+    batches: tuple[str, ...] = ()
 
     @classmethod
-    def new(cls, spark: SparkSession) -> LineRuns:
-        return cls(new_work_dir(spark, "line-runs"))
+    def new(cls, spark: SparkSession, buckets: int | None = None) -> LineRuns:
+        """Without ``buckets`` there are as many as shuffle partitions, so that a batch is written with
+        one file per bucket. Choose more for a store that will outgrow its first batch."""
+        return cls(new_work_dir(spark, "line-runs"), buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All runs merged: one row per line hash."""
-        return _merge(spark.read.parquet(*[path for _, path in self.runs]))
+    def _store(self, lines: DataFrame) -> str:
+        name = f"line_run_{uuid.uuid4().hex}"
+        lines.write.bucketBy(self.buckets, "line").sortBy("line").option("path", f"{self.root}/{name}").saveAsTable(name)
+        return name
 
     def add(self, docs: DataFrame, min_chars: int = 40) -> LineRuns:
         """The runs with one more batch of documents, merged where a level is full."""
@@ -61,20 +69,43 @@ class LineRuns:
         keys = f"{self.root}/keys/batch={n}"
         line_keys(docs, min_chars).write.parquet(keys)
         held = spark.read.parquet(keys).groupBy("doc_id", "text_hash", "line").agg(F.lit(1).alias("one"))
-        run = held.groupBy("line").agg(F.count(F.lit(1)).alias("docs"), F.max("doc_id").alias("last_doc"))
-        path = f"{self.root}/runs/level=0/run={n}"
-        run.sortWithinPartitions("line").write.parquet(path)
-        added = replace(self, runs=(*self.runs, (0, path)), batches=(*self.batches, keys))
-        return added._compact(spark, 0)
+        found = self._store(held.groupBy("line").agg(F.count(F.lit(1)).alias("docs"), F.max("doc_id").alias("last_doc")))
+        added = replace(self, batches=(*self.batches, keys))
+        if not self.runs:
+            return replace(added, runs=((0, found),))
+        new = spark.table(found)
+        for _, run in self.runs:
+            new = new.join(spark.table(run), "line", "left_anti")
+        run, repeats = self._store(new), f"{self.root}/repeats/batch={n}"
+        spark.table(found).join(spark.table(run), "line", "left_anti").write.parquet(repeats)
+        return replace(added, runs=(*self.runs, (0, run)), repeats=(*self.repeats, repeats))._compact(spark, 0)
 
     def _compact(self, spark: SparkSession, level: int) -> LineRuns:
-        full = [path for at, path in self.runs if at == level]
+        full = [run for at, run in self.runs if at == level]
         if len(full) < FAN_IN:
             return self
-        path = f"{self.root}/runs/level={level + 1}/run={len(self.batches)}"
-        _merge(spark.read.parquet(*full)).sortWithinPartitions("line").write.parquet(path)
+        merged = spark.table(full[0])
+        for run in full[1:]:
+            merged = merged.unionByName(spark.table(run))
         rest = tuple(run for run in self.runs if run[0] != level)
-        return replace(self, runs=(*rest, (level + 1, path)))._compact(spark, level + 1)
+        run = self._store(merged.repartition(self.buckets, "line"))
+        return replace(self, runs=(*rest, (level + 1, run)))._compact(spark, level + 1)
+
+    def common(self, spark: SparkSession, min_docs: int) -> DataFrame:
+        """``line`` and ``last_doc`` of every line that ``min_docs`` documents or more hold, as a stored table."""
+        path = f"{self.root}/common-{uuid.uuid4().hex}"
+        again = None
+        if self.repeats:
+            repeats = spark.read.parquet(*self.repeats).groupBy("line")
+            again = repeats.agg(F.sum("docs").alias("more"), F.max("last_doc").alias("later"))
+        for _, run in self.runs:
+            lines = spark.table(run)
+            if again is not None:
+                lines = lines.join(again, "line", "left").select(
+                    "line", (F.col("docs") + F.coalesce("more", F.lit(0))).alias("docs"), F.greatest("last_doc", "later").alias("last_doc")
+                )
+            lines.where(F.col("docs") >= min_docs).select("line", "last_doc").write.mode("append").parquet(path)
+        return spark.read.parquet(path)
 
 
 def add_in_batches(docs: DataFrame, runs: LineRuns, batches: int = 4, min_chars: int = 40) -> LineRuns:
@@ -104,9 +135,8 @@ def drop_repeated(docs: DataFrame, runs: LineRuns, min_docs: int = 5) -> DataFra
     that loses all its lines keeps an empty text.
     """
     spark = docs.sparkSession
-    common = runs.read(spark).where(F.col("docs") >= min_docs)
     dropped = (
-        spark.read.parquet(*runs.batches).join(common, "line")
+        spark.read.parquet(*runs.batches).join(runs.common(spark, min_docs), "line")
         .where(~F.col("doc_id").eqNullSafe(F.col("last_doc")))
         .groupBy(F.col("doc_id").alias("__doc"), F.col("text_hash").alias("__hash")).agg(F.collect_set("place").alias("__dropped"))
     )

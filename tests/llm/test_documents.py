@@ -101,6 +101,18 @@ def test_repeated_lines_stay_only_in_the_last_document(spark, docs, rows, batche
     assert sum(n for _, _, n in got.values()) > 5
 
 
+def test_each_batch_adds_only_lines_that_no_run_holds(spark):
+    line = lambda n: f"a made-up line of more than forty characters, number {n}"
+    first = spark.createDataFrame([(1, line(1) + "\n" + line(2)), (2, line(1))], "doc_id long, text string")
+    second = spark.createDataFrame([(3, line(1) + "\n" + line(3)), (4, line(3))], "doc_id long, text string")
+    runs = lines.LineRuns.new(spark, buckets=3).add(first).add(second)
+    assert [spark.table(run).count() for _, run in runs.runs] == [2, 1]
+    assert [tuple(r[1:]) for r in spark.read.parquet(*runs.repeats).collect()] == [(1, 3)]
+    assert {r["last_doc"] for r in runs.common(spark, 2).collect()} == {3, 4}
+    a, b = (spark.table(run) for _, run in runs.runs)
+    assert "Exchange" not in a.join(b.hint("merge"), "line", "left_anti")._jdf.queryExecution().executedPlan().toString()
+
+
 def test_repeated_lines_take_an_empty_table(spark, empty):
     runs = lines.add_in_batches(empty, lines.LineRuns.new(spark))
     assert lines.drop_repeated(empty, runs).count() == 0
