@@ -20,6 +20,7 @@ from clickweave.functions import (
     order_key,
     utc_day,
 )
+from clickweave.operators.ordering import sums_before
 
 # Bits of an IPv4 number kept in the range-join bucket (a /16 block).
 RANGE_BUCKET_SHIFT = 16
@@ -196,6 +197,46 @@ def ip_reputation(
     )
 
 
+def session_risk_facts(sessions: DataFrame, incidents: DataFrame) -> DataFrame:
+    """What was known of each session's address and device when it began, beside fraud reported later.
+
+    Sessions, first uses of a device or GUID, and reports are facts with a time. A count of what was known is
+    a running sum over earlier facts, so no session is compared with another. Facts about addresses
+    are null where the session's address is not valid.
+    """
+    began = sessions.where(F.col("session_id").isNotNull()).select("session_id", "start_ts", "ip", "device_id", "guid")
+    known = began.where(is_valid_ipv4("ip"))
+
+    def facts(rows: DataFrame, kind: str, key: str, ts: str, counted: str) -> DataFrame:
+        """One fact per row about an address or device, counted under one of the three names."""
+        names = ("sessions", "members", "incidents")
+        return rows.select(F.lit(kind).alias("kind"), F.col(key).alias("key"), F.col(ts).alias("start_ts"),
+                           *[F.lit(int(n == counted)).cast("bigint").alias(n) for n in names])
+
+    first = F.min("start_ts").alias("start_ts")
+    reports = incidents.select(F.trim("ip").alias("ip"), "reported_at").where(is_valid_ipv4("ip"))
+    timeline = (
+        facts(known, "ip", "ip", "start_ts", "sessions")
+        .unionByName(facts(known.groupBy("ip", "device_id").agg(first), "ip", "ip", "start_ts", "members"))
+        .unionByName(facts(reports, "ip", "ip", "reported_at", "incidents"))
+        .unionByName(facts(began, "device", "device_id", "start_ts", "sessions"))
+        .unionByName(facts(
+            began.where(F.col("guid").isNotNull()).groupBy("device_id", "guid").agg(first), "device", "device_id", "start_ts", "members"
+        ))
+    )
+    before = sums_before(timeline, ["kind", "key"], "start_ts", ["sessions", "members", "incidents"])
+    of_ip = before.where(F.col("kind") == "ip").select(
+        F.col("key").alias("ip"), "start_ts", F.col("sessions").alias("ip_sessions"), F.col("members").alias("ip_devices"),
+        F.col("incidents").alias("ip_incidents"), (F.col("incidents_ever") > F.col("incidents")).alias("fraud_later"),
+    )
+    of_device = before.where(F.col("kind") == "device").select(
+        F.col("key").alias("device_id"), "start_ts", F.col("members").alias("device_guids")
+    )
+    return began.join(of_ip, ["ip", "start_ts"], "left").join(of_device, ["device_id", "start_ts"], "left").select(
+        "session_id", "start_ts", "ip_sessions", "ip_devices", "ip_incidents", "device_guids", "fraud_later"
+    )
+
+
 def threat_indicators(feed: DataFrame) -> DataFrame:
     """Per valid feed address (trimmed): its distinct indicators in order and top confidence."""
     return feed.select(F.trim("ip").alias("ip"), "indicator", "confidence").where(

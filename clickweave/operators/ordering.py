@@ -116,3 +116,26 @@ def exact_median(df: DataFrame, key: str, micros: str, out: str = "median") -> D
     ends = near.withColumn("_end", F.col("_before") + F.sum("_n").over(in_second.rowsBetween(*to_here)))
     holds = lambda rank: ((F.col("_end") - F.col("_n") <= F.col(rank)) & (F.col(rank) < F.col("_end"))).cast("long")
     return ends.groupBy(key).agg((F.sum(F.col("_value") * (holds("_low") + holds("_high"))) / 2_000_000).alias(out))
+
+
+def sums_before(facts: DataFrame, keys: Sequence[str], ts: str, values: Sequence[str], bucket_seconds: int = 86400) -> DataFrame:
+    """Per key and time, each of ``values`` summed over the key's rows with an earlier time, and over all
+    of its rows as ``<value>_ever``. Rows of equal time do not count for each other.
+
+    Sums run within time buckets; what came before a bucket is added from a small table of bucket
+    totals, so that a busy key is spread over all its buckets.
+    """
+    keys, values = list(keys), list(values)
+    add_up = [F.sum(v).alias(v) for v in values]
+    at = facts.groupBy(*keys, ts).agg(*add_up).withColumn(BUCKET, time_bucket(ts, bucket_seconds))
+    earlier = Window.partitionBy(*keys, BUCKET).orderBy(ts).rowsBetween(Window.unboundedPreceding, -1)
+    buckets = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    zero = lambda c: F.coalesce(c, F.lit(0))
+    totals = at.groupBy(*keys, BUCKET).agg(*add_up).select(
+        *keys, BUCKET, *[zero(F.sum(v).over(buckets)).alias(f"_before_{v}") for v in values],
+        *[F.sum(v).over(Window.partitionBy(*keys)).alias(f"{v}_ever") for v in values],
+    )
+    inside = at.select(*keys, ts, BUCKET, *[zero(F.sum(v).over(earlier)).alias(v) for v in values])
+    return inside.join(totals, [*keys, BUCKET]).select(
+        *keys, ts, *[(F.col(v) + F.col(f"_before_{v}")).alias(v) for v in values], *[f"{v}_ever" for v in values]
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -108,3 +108,37 @@ def write_back(table: DataFrame, derived: DataFrame, key: str, target: str) -> N
     table.drop(*[c for c in extra if c in table.columns]).join(derived, key, "left").write.mode(
         "errorifexists"
     ).parquet(target)
+
+
+def value_periods(cells: DataFrame, fields: Sequence[str], bucket_ms: int = 7 * 86_400_000) -> DataFrame:
+    """Each row's ``fields`` over time: one row per ``row_key`` and period in which none of them changes.
+
+    A field keeps the value of its newest cell and is null before its first. Cells of one time take effect
+    together, and a cell that repeats the value in force starts no period. ``valid_to`` is the start of
+    the next period, null for the last.
+
+    Values are carried forward within time buckets, and across their edges from one row per bucket, so that
+    a row with very many versions is spread over all its buckets.
+    """
+    value = lambda f: F.when(F.col("qualifier") == f, F.struct(F.col("value")))
+    at = cells.where(F.col("qualifier").isin(*fields) & F.col("value").isNotNull()).groupBy("row_key", "cell_ts").agg(
+        *[F.max(value(f)).alias(f) for f in fields]
+    ).withColumn("bucket", F.floor(F.col("cell_ts") / bucket_ms))
+    inside = Window.partitionBy("row_key", "bucket").orderBy("cell_ts")
+    buckets = Window.partitionBy("row_key").orderBy("bucket")
+    so_far = buckets.rowsBetween(Window.unboundedPreceding, -1)
+
+    ends = at.groupBy("row_key", "bucket").agg(*[F.max_by(f, F.when(F.col(f).isNotNull(), F.col("cell_ts"))).alias(f) for f in fields])
+    carried = ends.select("row_key", "bucket", F.struct(*[F.last(f, ignorenulls=True).over(so_far).alias(f) for f in fields]).alias("carried"))
+    held = at.join(carried, ["row_key", "bucket"]).select(
+        "row_key", "bucket", "cell_ts", "carried",
+        F.struct(*[F.coalesce(F.last(f, ignorenulls=True).over(inside), F.col(f"carried.{f}")).alias(f) for f in fields]).alias("held"),
+    )
+    starts = held.withColumn("previous", F.coalesce(F.lag("held").over(inside), "carried")).where(~F.col("held").eqNullSafe(F.col("previous")))
+    following = starts.groupBy("row_key", "bucket").agg(F.min("cell_ts").alias("first")).select(
+        "row_key", "bucket", F.lead("first").over(buckets).alias("following")
+    )
+    return starts.join(following, ["row_key", "bucket"]).select(
+        "row_key", F.col("cell_ts").alias("valid_from"), F.coalesce(F.lead("cell_ts").over(inside), "following").alias("valid_to"),
+        *[F.col(f"held.{f}.value").alias(f) for f in fields],
+    )

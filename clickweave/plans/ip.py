@@ -73,6 +73,12 @@ def ip_reputation(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def session_risk_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What was known of each session's address and device when it began, beside fraud reported later."""
+    found = sessions(spark, base_dir)
+    return ops.session_risk_facts(found, read_table(spark, base_dir, "fraud_incidents"))
+
+
 def threat_match(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clicks whose address is in the threat feed, with its indicators; the address nodes of
     the behaviour graph are tagged too and written beside."""

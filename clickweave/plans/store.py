@@ -7,6 +7,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickweave.functions import sha256_join
 from clickweave.operators import fingerprint as fp
 from clickweave.operators import state
 from clickweave.sources import new_work_dir, read_table
@@ -82,6 +83,13 @@ def load_stored_rows(spark: SparkSession, base_dir: str, table_name: str = "devi
     return newest.groupBy("row_key").agg(F.map_from_entries(entries).alias("fields"))
 
 
+def device_state_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The periods in which each stored device stayed the same, with its primary hash."""
+    cells = device_cells(spark, base_dir).where(F.col("family") == "cf")
+    periods = state.value_periods(cells, DEVICE_MAPPING)
+    return periods.withColumn("primary_hash", sha256_join(list(fp.PRIMARY_FIELDS), "|"))
+
+
 def device_class_summary(
     spark: SparkSession, base_dir: str, target: str | None = None
 ) -> DataFrame:
