@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.functions import mask_ipv4, non_empty, order_key
 from clickweave.operators.history import parse_long
+from clickweave.operators.records import is_json_object
 
 # Consent values that count as consent after trimming and upper-casing.
 DEFAULT_ACCEPTED = ("YES",)
@@ -101,3 +102,42 @@ def erase_messages(messages: DataFrame, customers: DataFrame, guids: DataFrame,
     ``events``, which may carry neither key nor customer."""
     kept = erase_subjects(erase_subjects(messages, customers, guids, key, "_customer"), customers, guids, "_guid", None)
     return kept.join(events.select(F.col("event_id").alias("_event")), "_event", "left_anti").drop("_customer", "_guid", "_event")
+
+
+# Where a message names its user: the customer id in two layouts, and the GUID.
+MESSAGE_NAMES = "data struct<eventData: struct<user: struct<userId: string>>>, user_id string, guid string"
+
+
+def names_in_message(value: str = "msg_value") -> tuple[list[Column], list[Column]]:
+    """The customer ids and the GUIDs in a message's text; none where it is not a JSON object."""
+    parsed = F.when(is_json_object(value), F.from_json(value, MESSAGE_NAMES))
+    return [parsed["data"]["eventData"]["user"]["userId"], parsed["user_id"]], [parsed["guid"]]
+
+
+def _names(kind: str, c: Column) -> Column:
+    """A customer id or GUID as text that tells the two apart; null where there is none."""
+    return F.concat(F.lit(f"{kind} "), (parse_long(F.trim(c.cast("string"))) if kind == "id" else c).cast("string"))
+
+
+def erased_names(identity_tables: Sequence[DataFrame], customers: DataFrame) -> DataFrame:
+    """``customer_id`` and ``name`` for everything that stands for an erased customer: the id itself, and
+    each GUID that any identity table maps to them."""
+    erased = customers.select("customer_id").distinct()
+    names = erased.select("customer_id", _names("id", F.col("customer_id")).alias("name"))
+    for table in identity_tables:
+        mapped = table.join(erased, "customer_id", "left_semi")
+        names = names.unionByName(mapped.select("customer_id", _names("guid", F.col("guid")).alias("name")))
+    return names.distinct()
+
+
+def rows_about(table: DataFrame, names: DataFrame, ids: Sequence[Column] = (), guids: Sequence[Column] = ()) -> DataFrame:
+    """``customer_id`` and ``row_count``: how many rows hold one of the customer's names in the given columns.
+
+    Rows are first counted by the names they hold, so a GUID with very many rows reaches the join as few.
+    A row that names a customer twice counts once.
+    """
+    held = F.array_compact(F.array(*[_names("id", c) for c in ids], *[_names("guid", c) for c in guids]))
+    found = table.select(F.array_sort(F.array_distinct(held)).alias("held"))
+    alike = found.where(F.size("held") > 0).groupBy("held").agg(F.count(F.lit(1)).alias("rows"))
+    about = alike.select("held", "rows", F.explode("held").alias("name")).join(names, "name")
+    return about.select("customer_id", "held", "rows").distinct().groupBy("customer_id").agg(F.sum("rows").alias("row_count"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -205,6 +206,28 @@ def erase_subjects(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     return clean_log.select("event_id", "load_ts", "guid", "user_id")
 
 
+def locate_subject_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where data about customers who asked to be erased still stands: rows per customer and table. Run it
+    before an erasure to plan it, and on the rewritten tables to prove it complete."""
+    read = {name: read_table(spark, base_dir, name) for name in (
+        "guid_customers", "guid_customer_updates", "customer_accounts", "fraud_incidents", "click_log", "store_cells",
+        "event_messages", "web_messages")}
+    maps = [read["guid_customers"], read["guid_customer_updates"]]
+    names = privacy.erased_names(maps, read_table(spark, base_dir, "erasure_requests"))
+    customer, guid = F.col("customer_id"), F.col("guid")
+    stored = lambda table: F.when(F.col("table_name") == table, F.col("row_key"))
+    ids, guids = privacy.names_in_message()
+    places = {
+        "guid_customers": ([customer], [guid]), "guid_customer_updates": ([customer], [guid]),
+        "customer_accounts": ([customer], []), "fraud_incidents": ([customer], []),
+        "click_log": ([F.col("user_id")], [guid]),
+        "store_cells": ([stored("click_history")], [stored("device_state")]),
+        "event_messages": (ids, [F.col("msg_key"), *guids]), "web_messages": (ids, [F.col("msg_key"), *guids]),
+    }
+    found = [privacy.rows_about(read[name], names, *at).withColumn("table_name", F.lit(name)) for name, at in places.items()]
+    return reduce(DataFrame.unionByName, found).select("customer_id", "table_name", "row_count")
+
+
 def parse_click_messages(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flatten event envelopes into typed clicks; write the rejected records with reason."""
     out_dir = out_dir or new_work_dir(spark, "parsed_messages")

@@ -54,3 +54,13 @@ def test_truncated_and_keyless_messages_are_found(spark):
     assert {r["_event"] for r in held.collect()} == {"a", "b"}
     kept = privacy.erase_messages(messages, customers, guids, spark.createDataFrame([("c",)], "event_id string"))
     assert [r["msg_offset"] for r in kept.collect()] == [4]
+
+
+def test_a_row_counts_once_for_each_customer_it_is_about(spark):
+    # Made-up rows: customer 7 has two GUIDs and shares one of them with customer 8; 9 did not ask.
+    maps = spark.createDataFrame([("g1", 7), ("g2", 7), ("g2", 8), ("g3", 9)], "guid string, customer_id long")
+    names = privacy.erased_names([maps, maps], spark.createDataFrame([(7,), (7,), (8,)], "customer_id long"))
+    rows = [("7", "g1"), (" 7 ", None), ("9", "g2"), ("9", "g3"), ("7.0", None), (None, None), ("8", "g1"), ("8", "g1"), ("x", "7")]
+    table = spark.createDataFrame(rows, "user string, guid string")
+    got = privacy.rows_about(table, names, [F.col("user")], [F.col("guid")])
+    assert {r["customer_id"]: r["row_count"] for r in got.collect()} == {7: 5, 8: 3}

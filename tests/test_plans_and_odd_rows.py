@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clickweave.plans import (
     audience,
+    customers,
     documents,
     graph,
     history,
@@ -90,6 +91,12 @@ JOBS = {
     "session_links": (graph.session_links, ["session_a", "session_b", "attribute", "value"]),
     "similar_devices": (graph.similar_devices, ["device_a", "device_b"]),
     "linked_session_groups": (graph.linked_session_groups, ["session_id"]),
+    "customer_profile": (customers.customer_profile, None),
+    "visitor_retention": (customers.visitor_retention, ["cohort", "week_no"]),
+    "fraud_exposure": (customers.fraud_exposure, None),
+    "session_risk_facts": (ip.session_risk_facts, ["session_id"]),
+    "device_state_history": (store.device_state_history, ["row_key", "valid_from"]),
+    "locate_subject_data": (identity.locate_subject_data, ["customer_id", "table_name"]),
     "stream_gap_sessions": (streams.stream_gap_sessions, ["guid", "session_start"]),
     "stream_ip_alerts": (streams.stream_ip_alerts, ["window_start", "ip"]),
     "approx_stream_ip_alerts": (streams.approx_stream_ip_alerts, ["window_start", "ip"]),
