@@ -97,6 +97,7 @@ JOBS = {
     "session_risk_facts": (ip.session_risk_facts, ["session_id"]),
     "device_state_history": (store.device_state_history, ["row_key", "valid_from"]),
     "locate_subject_data": (identity.locate_subject_data, ["customer_id", "table_name"]),
+    "live_customer_timeline": (streams.live_customer_timeline, None),
     "stream_gap_sessions": (streams.stream_gap_sessions, ["guid", "session_start"]),
     "stream_ip_alerts": (streams.stream_ip_alerts, ["window_start", "ip"]),
     "approx_stream_ip_alerts": (streams.approx_stream_ip_alerts, ["window_start", "ip"]),
