@@ -141,11 +141,12 @@ def links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     """Pairs ``src, dst`` of labels that hold fingerprints at most ``max_bits`` (up to 4) bits apart.
 
     ``prints`` has distinct values in ``fingerprint``, each with a ``label``. Fingerprints under one
-    label are known to belong together and form no pairs.
+    label are known to belong together and form no pairs. Each has some 85 keys, which the size of
+    ``prints`` does not show, so the join is told to sort both sides rather than to broadcast one.
     """
     a, b = _keyed(prints).alias("a"), _keyed(prints).alias("b")
     apart = (F.col("a.value") < F.col("b.value")) & (F.col("a.label") != F.col("b.label"))
-    met = a.join(b, (F.col("a.key") == F.col("b.key")) & apart & _near("a.value", "b.value", max_bits))
+    met = a.join(b.hint("merge"), (F.col("a.key") == F.col("b.key")) & apart & _near("a.value", "b.value", max_bits))
     return met.select(F.col("a.label").alias("src"), F.col("b.label").alias("dst")).distinct()
 
 
