@@ -156,6 +156,14 @@ def test_every_pair_within_four_bits_shares_a_key(spark):
     assert found == close
 
 
+def test_fingerprint_keys_are_never_broadcast(spark):
+    prints = spark.createDataFrame([(1, 1), (3, 3)], "fingerprint long, label long")
+    found = simhash.links(prints)
+    assert [tuple(r) for r in found.collect()] == [(1, 3)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_near_duplicates_take_an_empty_table(spark, empty):
     assert simhash.near_duplicates(spark, empty).count() == 0
 
