@@ -145,6 +145,14 @@ def test_similar_devices_matches_all_pairs(spark):
     assert got == want
 
 
+def test_similar_devices_shuffles_no_pairs(spark):
+    df = spark.createDataFrame([("d1", "a", "b", "c", "d", "e"), ("d2", "a", "b", "c", "d", "e")], "device_id string, " + ", ".join(f"{f} string" for f in graph.SIMILARITY_FIELDS))
+    found = graph.similar_devices(df)
+    assert [tuple(r) for r in found.collect()] == [("d1", "d2", 5)]
+    above = found._jdf.queryExecution().sparkPlan().toString().split("Join")[0]
+    assert "Aggregate" not in above
+
+
 def test_session_links_cap_reports_common_values(spark):
     rows = [(f"s{i}", "dev", "", f"g{i % 2}") for i in range(5)] + [("s9", "solo", "1.2.3.4", "")]
     df = spark.createDataFrame(rows, "session_id string, device_id string, ip string, guid string")
