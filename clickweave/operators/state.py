@@ -55,16 +55,19 @@ def read_mapped(
 
     ``mapping`` is a list of qualifiers in ``family`` or a dict of output column to
     ``(family, qualifier)``. Every row key with any cell gets a row. This is one grouped
-    aggregate with a conditional ``max_by`` per column rather than a pivot, so it needs a
-    single shuffle on ``row_key`` and combines map-side.
+    aggregate with a conditional ``max_by`` per column rather than a pivot. Taking the newest text
+    sorts its input, so only mapped cells go there; of all others no more than their row keys.
     """
     if not isinstance(mapping, Mapping):
         mapping = {q: (family, q) for q in mapping}
-    cols = []
+    cols, mapped = [], F.lit(False)
     for out, (fam, qual) in mapping.items():
         hit = (F.col("family") == F.lit(fam)) & (F.col("qualifier") == F.lit(qual))
         cols.append(F.max_by(F.col("value"), F.when(hit, F.col(version))).alias(out))
-    return cells.groupBy("row_key").agg(*cols)
+        mapped = mapped | F.coalesce(hit, F.lit(False))
+    wanted = cells.where(mapped).select("row_key", "family", "qualifier", "value", version)
+    others = cells.where(~mapped).select("row_key").distinct()
+    return wanted.unionByName(others, allowMissingColumns=True).groupBy("row_key").agg(*cols)
 
 
 def row_count(cells: DataFrame, table: str = "table_name") -> DataFrame:

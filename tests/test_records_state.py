@@ -193,3 +193,13 @@ def test_long_id_lists_match_like_short_ones(spark):
     cells = history_cells(spark)
     assert sorted(hist.scan_prefix(cells, many).collect()) == sorted(hist.scan_prefix(cells, ["u1"]).collect())
     assert sorted(hist.scan_prefix(cells, ["u1", "u"] + many).collect()) == sorted(hist.scan_prefix(cells, ["u"]).collect())
+
+
+def test_mapped_read_sorts_only_mapped_cells(spark):
+    cells = spark.createDataFrame(
+        [("r1", "cf", "a", "old", 1), ("r1", "cf", "a", "new", 2), ("r1", "cf", "b", "x", 3), ("r2", "cf", "b", "y", 1), ("r3", None, None, "z", 1)],
+        "row_key string, family string, qualifier string, value string, cell_ts long",
+    )
+    read = state.read_mapped(cells, ["a"])
+    assert {tuple(r) for r in read.collect()} == {("r1", "new"), ("r2", None), ("r3", None)}
+    assert read._jdf.queryExecution().optimizedPlan().toString().count("Filter") == 2
