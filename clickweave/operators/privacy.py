@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clickweave.functions import mask_ipv4, non_empty, order_key
 from clickweave.operators.history import parse_long
+from clickweave.operators.messages import parse_once
 from clickweave.operators.records import is_json_object
 
 # Consent values that count as consent after trimming and upper-casing.
@@ -108,10 +109,11 @@ def erase_messages(messages: DataFrame, customers: DataFrame, guids: DataFrame,
 MESSAGE_NAMES = "data struct<eventData: struct<user: struct<userId: string>>>, user_id string, guid string"
 
 
-def names_in_message(value: str = "msg_value") -> tuple[list[Column], list[Column]]:
-    """The customer ids and the GUIDs in a message's text; none where it is not a JSON object."""
-    parsed = F.when(is_json_object(value), F.from_json(value, MESSAGE_NAMES))
-    return [parsed["data"]["eventData"]["user"]["userId"], parsed["user_id"]], [parsed["guid"]]
+def with_message_names(messages: DataFrame, value: str = "msg_value") -> tuple[DataFrame, list[Column], list[Column]]:
+    """The messages with their text parsed once, and the columns of the customer ids and of the GUIDs in it;
+    none where it is not a JSON object."""
+    parsed = parse_once(messages, F.when(is_json_object(value), F.from_json(value, MESSAGE_NAMES)), "_named")
+    return parsed, [F.col("_named.data.eventData.user.userId"), F.col("_named.user_id")], [F.col("_named.guid")]
 
 
 def _names(kind: str, c: Column) -> Column:
@@ -137,7 +139,7 @@ def rows_about(table: DataFrame, names: DataFrame, ids: Sequence[Column] = (), g
     A row that names a customer twice counts once.
     """
     held = F.array_compact(F.array(*[_names("id", c) for c in ids], *[_names("guid", c) for c in guids]))
-    found = table.select(F.array_sort(F.array_distinct(held)).alias("held"))
+    found = parse_once(table, F.array_sort(F.array_distinct(held)), "held")
     alike = found.where(F.size("held") > 0).groupBy("held").agg(F.count(F.lit(1)).alias("rows"))
     about = alike.select("held", "rows", F.explode("held").alias("name")).join(names, "name")
     return about.select("customer_id", "held", "rows").distinct().groupBy("customer_id").agg(F.sum("rows").alias("row_count"))

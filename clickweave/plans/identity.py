@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.functions import non_empty, utc_day
@@ -216,13 +216,17 @@ def locate_subject_data(spark: SparkSession, base_dir: str) -> DataFrame:
     names = privacy.erased_names(maps, read_table(spark, base_dir, "erasure_requests"))
     customer, guid = F.col("customer_id"), F.col("guid")
     stored = lambda table: F.when(F.col("table_name") == table, F.col("row_key"))
-    ids, guids = privacy.names_in_message()
+
+    def in_messages(name: str) -> tuple[list[Column], list[Column]]:
+        read[name], ids, guids = privacy.with_message_names(read[name])
+        return ids, [F.col("msg_key"), *guids]
+
     places = {
         "guid_customers": ([customer], [guid]), "guid_customer_updates": ([customer], [guid]),
         "customer_accounts": ([customer], []), "fraud_incidents": ([customer], []),
         "click_log": ([F.col("user_id")], [guid]),
         "store_cells": ([stored("click_history")], [stored("device_state")]),
-        "event_messages": (ids, [F.col("msg_key"), *guids]), "web_messages": (ids, [F.col("msg_key"), *guids]),
+        "event_messages": in_messages("event_messages"), "web_messages": in_messages("web_messages"),
     }
     found = [privacy.rows_about(read[name], names, *at).withColumn("table_name", F.lit(name)) for name, at in places.items()]
     return reduce(DataFrame.unionByName, found).select("customer_id", "table_name", "row_count")

@@ -64,3 +64,12 @@ def test_a_row_counts_once_for_each_customer_it_is_about(spark):
     table = spark.createDataFrame(rows, "user string, guid string")
     got = privacy.rows_about(table, names, [F.col("user")], [F.col("guid")])
     assert {r["customer_id"]: r["row_count"] for r in got.collect()} == {7: 5, 8: 3}
+
+
+def test_message_text_is_parsed_once(spark):
+    topic = spark.createDataFrame([("g1", '{"user_id": "7", "guid": "g2"}'), ("g2", "[1]")], "msg_key string, msg_value string")
+    names = spark.createDataFrame([(7, "id 7"), (7, "guid g2")], "customer_id long, name string")
+    parsed, ids, guids = privacy.with_message_names(topic)
+    found = privacy.rows_about(parsed, names, ids, [F.col("msg_key"), *guids])
+    assert [tuple(r) for r in found.collect()] == [(7, 2)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
