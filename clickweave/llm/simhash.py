@@ -10,6 +10,9 @@ segments with a codeword index in each; fingerprints that share a key are compar
 
 Equal fingerprints are one node from the start, so exact copies never form pairs. Near copies are
 first linked to one fingerprint per key; only what those stars leave apart is compared pair by pair.
+
+Tables with a row per document or fingerprint are joined by sorting both sides. Their files are small
+enough for Spark to broadcast one side, and the driver's memory would then grow with the documents.
 """
 
 from __future__ import annotations
@@ -152,7 +155,7 @@ def links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
 
 def _relabel(prints: DataFrame, groups: DataFrame) -> DataFrame:
     """Replace labels by the component that ``groups`` gives them, if any."""
-    joined = prints.join(groups, prints["label"] == groups["node"], "left")
+    joined = prints.join(groups.hint("merge"), prints["label"] == groups["node"], "left")
     return joined.withColumn("label", F.coalesce("component", "label")).select(*prints.columns)
 
 
@@ -177,8 +180,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle: int = 4, max_
     documents = spark.read.parquet(f"{work}/documents")
     member = _components(spark, documents, F.min("doc_id"), max_bits, work)
     smallest = member.groupBy("label").agg(F.min("first_doc").alias("component_id"))
-    labels = member.join(smallest, "label").select("fingerprint", "component_id")
-    return documents.join(labels, "fingerprint").select(
+    labels = member.join(smallest.hint("merge"), "label").select("fingerprint", "component_id")
+    return documents.join(labels.hint("merge"), "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
 
@@ -196,4 +199,4 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, shingle: int = 4,
     member = _components(spark, spark.read.parquet(f"{work}/documents"), F.min(F.struct(*key)), max_bits, work)
     first = member.groupBy("label").agg(F.min("first_doc").alias("row")).select("row.*")
     alike = Window.partitionBy(*key).orderBy(F.xxhash64(*docs.columns))
-    return keyed.join(first, list(key), "left_semi").withColumn("__n", F.row_number().over(alike)).where("__n = 1").select(*docs.columns)
+    return keyed.join(first.hint("merge"), list(key), "left_semi").withColumn("__n", F.row_number().over(alike)).where("__n = 1").select(*docs.columns)

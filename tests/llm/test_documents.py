@@ -164,6 +164,16 @@ def test_fingerprint_keys_are_never_broadcast(spark):
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
 
 
+@pytest.mark.parametrize("search", [simhash.near_duplicates, simhash.drop_near_duplicates])
+def test_documents_and_fingerprints_are_never_broadcast(spark, search):
+    docs = spark.createDataFrame([(1, "a b c d e"), (2, "a b c d e"), (3, "v w x y z")], "doc_id long, text string")
+    found = search(spark, docs)
+    assert found.select("doc_id").distinct().count() == (3 if search is simhash.near_duplicates else 2)
+    joins = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Join [" in line]
+    assert any("SortMergeJoin" in line for line in joins)
+    assert not [line for line in joins if "BroadcastHashJoin [" in line and "BroadcastHashJoin [node" not in line]  # nodes: only linked ones
+
+
 def test_near_duplicates_take_an_empty_table(spark, empty):
     assert simhash.near_duplicates(spark, empty).count() == 0
 
