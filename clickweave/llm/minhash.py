@@ -6,10 +6,12 @@ from a filled one, trying all bins in a fixed random order of its own, so that s
 documents still agree as often as their shingles do ("optimal densification"). Groups of bins form
 bands, and documents that agree in a band meet in one bucket.
 
-A bucket first compares all its documents with a single one, so a group of copies costs one pair for
-each. Connected documents then count as one group, and only documents of different groups that still
-share a bucket, and enough shingles with anyone at all, are compared pair by pair. Every pair is
-confirmed on the full sets of shingles.
+A bucket first compares all its documents with a single one, its hub, so a group of copies costs one
+pair for each. The hub is the document that meets most others over all its buckets: among copies that
+were each edited in places of their own, that is the one closest to all. Connected documents then count
+as one group. Two documents of different groups that still share a bucket are compared only if their
+overlaps with the hub leave room for a link, or if they share a shingle that the hub lacks. No other
+pair can overlap enough. Every pair is confirmed on the full sets of shingles.
 
 Documents 85 percent alike share a bucket with a probability above 0.99999 (``1 - (1 - 0.85**8)**40``);
 documents with equal sets are one node from the start.
@@ -117,18 +119,26 @@ def _shingles(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield pd.Series(sets)
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``src, dst`` of nodes whose full sets of shingles overlap enough."""
+def _overlaps(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``src, dst`` of nodes with the number of shingles in ``common``, and whether these are enough to be ``linked``."""
     of = lambda node, name: sets.select(F.col("node").alias(node), F.col("shingles").alias(name))
     both = pairs.join(of("src", "a"), "src").join(of("dst", "b"), "dst")
-    shared = F.size(F.array_intersect("a", "b"))
-    return both.where(100 * shared >= percent * (F.size("a") + F.size("b") - shared)).select("src", "dst")
+    common = F.size(F.array_intersect("a", "b"))
+    linked = 100 * common >= percent * (F.size("a") + F.size("b") - common)
+    return both.select("src", "dst", common.cast("long").alias("common"), linked.alias("linked"))
 
 
-def star_pairs(buckets: DataFrame) -> DataFrame:
-    """``src, dst``: every node with the smallest one of each of its buckets."""
-    hubs = buckets.groupBy("key").agg(F.min("node").alias("dst"))
-    return buckets.join(hubs, "key").where("node != dst").select(F.col("node").alias("src"), "dst").distinct()
+def shared_buckets(buckets: DataFrame) -> DataFrame:
+    """The buckets ``node, key`` that several nodes share, with their number in ``held``."""
+    return buckets.join(buckets.groupBy("key").agg(F.count(F.lit(1)).alias("held")).where("held > 1"), "key")
+
+
+def with_hubs(buckets: DataFrame) -> DataFrame:
+    """``node, key, hub`` of shared buckets: the hub is the node that meets most others over all its buckets."""
+    crowds = buckets.groupBy("node").agg(F.sum("held").alias("crowd"))
+    most = F.max(F.struct("crowd", (-F.col("node")).alias("rank")))
+    hubs = buckets.join(crowds, "node").groupBy("key").agg((-most["rank"]).alias("hub"))
+    return buckets.join(hubs, "key").select("node", "key", "hub")
 
 
 def mixed_buckets(buckets: DataFrame) -> DataFrame:
@@ -137,21 +147,34 @@ def mixed_buckets(buckets: DataFrame) -> DataFrame:
     return buckets.join(mixed, "key", "left_semi")
 
 
-def possible_pairs(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def beyond_hubs(buckets: DataFrame, sets: DataFrame) -> DataFrame:
+    """``hub, node, shingle``: the shingles of each node that the hub of one of its buckets lacks."""
+    of_hubs = sets.select(F.col("node").alias("hub"), F.col("shingles").alias("known"))
+    both = buckets.where("node != hub").select("hub", "node").distinct().join(sets, "node").join(of_hubs, "hub")
+    return both.select("hub", "node", F.explode(F.array_except("shingles", "known")).alias("shingle"))
+
+
+def possible_pairs(buckets: DataFrame, beyond: DataFrame, percent: int) -> DataFrame:
     """``src, dst``: nodes with different labels that share a bucket and could overlap enough.
 
-    A shingle that no other of these nodes holds is in no overlap, which rules out most pairs of
-    documents that were each edited in places of their own.
+    ``common`` counts the shingles that a node shares with the hub. Two nodes share at most the smaller
+    ``common`` of these; whatever else they share is ``beyond`` the hub, where both must hold it.
     """
-    shingles = sets.select("node", F.explode("shingles").alias("shingle"))
-    common = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    shared = shingles.join(common, "shingle").groupBy("node").agg(F.count(F.lit(1)).alias("shared"))
-    able = buckets.join(shared, "node").where(100 * F.col("shared") >= percent * F.col("n"))
-    a, b = able.alias("a"), able.alias("b")
+    held = beyond.groupBy("hub", "shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1").select("hub", "shingle")
+    shared = beyond.join(held, ["hub", "shingle"])
+    more = shared.groupBy("hub", "node").agg(F.count(F.lit(1)).alias("more"))
+    rated = buckets.select("hub", "node", "n", "label", "common").distinct().join(more, ["hub", "node"])
+    able = shared.join(rated.where(100 * (F.col("common") + F.col("more")) >= percent * F.col("n")), ["hub", "node"])
     apart = (F.col("a.node") > F.col("b.node")) & (F.col("a.label") != F.col("b.label"))
-    overlap = (100 + percent) * F.least("a.shared", "b.shared") >= percent * (F.col("a.n") + F.col("b.n"))
-    met = a.join(b, (F.col("a.key") == F.col("b.key")) & apart & overlap)
-    return met.select(F.col("a.node").alias("src"), F.col("b.node").alias("dst")).distinct()
+    needed = percent * (F.col("a.n") + F.col("b.n"))
+    in_hub = F.least("a.common", "b.common")
+    ends = (F.col("a.node").alias("src"), F.col("b.node").alias("dst"))
+    near = buckets.where(100 * F.col("common") >= percent * F.col("n"))
+    by_hub = near.alias("a").join(near.alias("b"), (F.col("a.key") == F.col("b.key")) & apart & ((100 + percent) * in_hub >= needed))
+    same = (F.col("a.hub") == F.col("b.hub")) & (F.col("a.shingle") == F.col("b.shingle"))
+    room = (100 + percent) * (in_hub + F.least("a.more", "b.more")) >= needed
+    by_shingle = able.alias("a").join(able.alias("b"), same & apart & room)
+    return by_hub.select(*ends).unionByName(by_shingle.select(*ends)).distinct()
 
 
 class _Search:
@@ -186,14 +209,21 @@ class _Search:
 
     def groups(self) -> DataFrame:
         """All nodes labelled by their group, from stars first and then from the pairs that they leave apart."""
-        pairs = self.stored(star_pairs(self.nodes.select("node", F.explode("bands").alias("key"))), "stars/pairs")
+        shared = self.stored(shared_buckets(self.nodes.select("node", F.explode("bands").alias("key"))), "stars/shared")
+        buckets = self.stored(with_hubs(shared), "stars/buckets")
+        pairs = self.stored(buckets.where("node != hub").select(F.col("node").alias("src"), F.col("hub").alias("dst")).distinct(), "stars/pairs")
         sets = self.sets(pairs.select(F.explode(F.array("src", "dst")).alias("node")), "stars/sets")
-        stars = self.stored(_confirmed(pairs, sets, self.percent), "stars/links")
-        nodes = self.joined(stars, "stars")
-        left = self.stored(mixed_buckets(nodes.select("node", "n", "label", F.explode("bands").alias("key"))), "rest/buckets")
-        sets = self.sets(left, "rest/sets")
-        pairs = self.stored(possible_pairs(left, sets, self.percent), "rest/pairs")
-        return self.joined(stars.unionByName(_confirmed(pairs, sets, self.percent)), "rest")
+        stars = self.stored(_overlaps(pairs, sets, self.percent), "stars/overlaps")
+        links = stars.where("linked").select("src", "dst")
+        nodes = self.joined(links, "stars").select("node", "n", "label")
+        with_hub = stars.select(F.col("src").alias("node"), F.col("dst").alias("hub"), "common")
+        left = mixed_buckets(buckets.join(nodes, "node")).join(with_hub, ["node", "hub"], "left")
+        left = self.stored(left.withColumn("common", F.coalesce("common", "n")), "rest/buckets")  # a hub shares all with itself
+        sets = self.stored(sets.join(left.select("node").distinct(), "node", "left_semi"), "rest/sets")
+        beyond = self.stored(beyond_hubs(left, sets), "rest/beyond")
+        pairs = self.stored(possible_pairs(left, beyond, self.percent), "rest/pairs")
+        found = _overlaps(pairs, sets, self.percent).where("linked").select("src", "dst")
+        return self.joined(links.unionByName(found), "rest")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 85) -> DataFrame:

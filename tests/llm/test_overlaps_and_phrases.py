@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickweave.llm import filter_audit, minhash, phrases
 from tests.llm.rows import SCHEMA, documents, sentence
@@ -108,6 +109,26 @@ def test_overlapping_documents_form_the_groups_of_a_full_comparison(spark, docs,
     assert sum(not r[3] for r in want.elements()) > 80
 
 
+def test_copies_edited_in_places_of_their_own_form_no_pairs(spark):
+    # Node 0 is the original; 1 to 21 changed ten of its hundred shingles to new ones of their own; 22 is 21 but for one.
+    sets = {0: list(range(100))}
+    for node in range(1, 22):
+        at = node % 10 * 10
+        sets[node] = [s + 1000 * node if at <= s < at + 10 else s for s in range(100)]
+    sets[22] = [*sets[21][:-1], 99_999]
+    sets = spark.createDataFrame(list(sets.items()), "node long, shingles array<long>")
+    common = F.when(F.col("node") == 0, 100).when(F.col("node") == 22, 89).otherwise(90).cast("long")
+    buckets = sets.select("node", F.lit(0).alias("hub"), F.lit(7).alias("key"), F.lit(100).alias("n"), F.col("node").alias("label"), common.alias("common"))
+    found = minhash.possible_pairs(buckets, minhash.beyond_hubs(buckets, sets), 85)
+    assert [tuple(r) for r in found.collect()] == [(22, 21)]
+
+
+def test_the_hub_of_a_bucket_meets_most_others(spark):
+    buckets = spark.createDataFrame([(1, 7), (5, 7), (5, 8), (9, 8), (5, 9), (2, 9), (3, 6)], "node long, key long")
+    hubs = minhash.with_hubs(minhash.shared_buckets(buckets)).select("key", "hub").distinct().collect()
+    assert {tuple(r) for r in hubs} == {(7, 5), (8, 5), (9, 5)}
+
+
 def test_empty_bins_borrow_so_that_short_documents_still_agree():
     a, b = "one two three four five six seven", "ONE two\tthree four  five six seven"
     row, code = minhash.shingle_sets([a.encode(), b.encode(), b"one two"])
