@@ -118,8 +118,8 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train on six of seven documents, by a hash of their id, and score all of them."""
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2).alias("held_out")
-    docs = read_table(spark, base_dir, "documents").select("doc_id", "text", held_out)
-    model = katz.train(spark, docs.where(~F.col("held_out")))
+    docs = katz.pack(spark, read_table(spark, base_dir, "documents"), held_out)
+    model = katz.train(spark, docs.where("not part"))
     return katz.score(docs, model).select(
         "doc_id", held_out, "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )

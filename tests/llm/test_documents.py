@@ -286,6 +286,17 @@ def test_word_pairs_seen_once_are_scored_by_their_own_count(spark):
     assert math.isclose(got[once], math.log10(0.5 / 4))  # half of one count, of three after "a" and one spare
 
 
+def test_word_pairs_travel_in_blocks_and_score_as_single_rows_do(spark, docs, monkeypatch):
+    monkeypatch.setattr(katz, "BLOCK", 10_000)  # several ranges of hashes
+    parts = katz.pack(spark, docs, F.col("doc_id") % 3 == 0)
+    assert katz._sent(parts, "g2", 1).count() == parts.count() < 40
+    model = katz.train(spark, parts.where("not part"), order=3)
+    rows = model.log_probability(katz.ngrams(docs, 3), 3).groupBy("doc_id").agg(F.sum("log_p"), F.count("n1")).collect()
+    got = {r["doc_id"]: (r["score"], r["n_known"]) for r in katz.score(parts, model).collect()}
+    assert len(got) == len(rows)
+    assert all(math.isclose(got[i][0], log_p, rel_tol=1e-9) and got[i][1] == known for i, log_p, known in rows)
+
+
 def test_scoring_takes_empty_tables_and_texts(spark, empty, docs):
     model = katz.train(spark, empty)
     assert katz.score(empty, model).count() == 0
